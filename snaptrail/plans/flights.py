@@ -286,7 +286,7 @@ def top_delayed_routes(flights: DataFrame, top: int = 20, min_flights: int = 30)
         rows.groupBy("departure_airport", "arrival_airport")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("flights"),
-            F.avg(F.col("delay_mins").cast("decimal(38,0)")).alias("__mean"),
+            (wide_sum("delay_mins").cast("double") / F.count(F.lit(1))).alias("__mean"),
         )
         .where(F.col("flights") >= min_flights)
     )
@@ -297,7 +297,7 @@ def top_delayed_routes(flights: DataFrame, top: int = 20, min_flights: int = 30)
         "departure_airport",
         "arrival_airport",
         "flights",
-        F.col("__mean").cast("double").alias("mean_delay"),
+        F.col("__mean").alias("mean_delay"),
     )
 
 
