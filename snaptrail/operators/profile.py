@@ -41,7 +41,7 @@ def rows_with_n_versions(df: DataFrame, key: str, n: int) -> DataFrame:
     it is compared with ``n``.
     """
     keys = key_counts(df.where(F.col(key).isNotNull()), key).where(F.col("n") == n).select(key)
-    return df.join(keys, on=key, how="left_semi")
+    return df.join(keys, on=key, how="left_semi").select(*df.columns)
 
 
 def versions_histogram(df: DataFrame, key: str, size_name: str, keys_name: str) -> DataFrame:

@@ -67,3 +67,15 @@ def orphan_codes(
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows over ``columns`` (all by default), NULL equal to NULL."""
     return df.dropDuplicates(list(columns) if columns else None)
+
+
+def tied_latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
+    """Non-NULL keys whose greatest non-NULL version is carried by two or more distinct rows.
+
+    Distinct rows are counted per (key, version) and the greatest version per
+    key is then taken with its count, two map-side-combined aggregations.
+    """
+    dated = df.where(F.col(key).isNotNull() & F.col(version).isNotNull()).dropDuplicates()
+    per_version = dated.groupBy(key, version).agg(F.count(F.lit(1)).alias("__rows"))
+    top = per_version.groupBy(key).agg(F.max(F.struct(F.col(version), F.col("__rows"))).alias("__top"))
+    return top.where(F.col("__top.__rows") > 1).select(key)

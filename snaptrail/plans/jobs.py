@@ -10,8 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaptrail.operators.history import gap_summary, version_gap_pairs
+from snaptrail.operators.latest import latest_per_key
+from snaptrail.operators.profile import log_profile, rows_with_n_versions
+from snaptrail.plans import audit as au
+from snaptrail.plans import delivery as dv
 from snaptrail.plans import flights as fl
+from snaptrail.plans import ingest as ing
+from snaptrail.plans.flights import compact_history as _compact
+from snaptrail.plans.flights import snapshot_validity_intervals as _intervals
 from snaptrail.sources import tables as tb
+from snaptrail.sources.sinks import dataset_dir, write_table
 
 
 def flight_log_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,3 +161,128 @@ def arrival_report_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def overactive_flights(spark: SparkSession, folder: str) -> DataFrame:
     return fl.overactive_flights(tb.flights(spark, folder))
+
+
+# ------------------------------------------------------------ quality checks
+
+
+def repeated_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return au.repeated_snapshot_rows(tb.flights(spark, folder))
+
+
+def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return au.duplicate_dimension_keys(tb.airports(spark, folder), tb.airlines(spark, folder))
+
+
+def orphan_airline_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return au.orphan_airline_codes(tb.flights(spark, folder), tb.airlines(spark, folder))
+
+
+def orphan_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return au.orphan_airport_codes(tb.flights(spark, folder), tb.airports(spark, folder))
+
+
+def quality_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute the audit and write it as the ``quality_audit_report`` table."""
+    report = au.quality_audit_report(
+        tb.flights(spark, folder), tb.airports(spark, folder), tb.airlines(spark, folder)
+    )
+    return write_table(spark, f"{dataset_dir(spark, folder, 'audit')}/quality_audit_report", report)
+
+
+def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return au.snapshot_as_of(tb.flights(spark, folder))
+
+
+# ------------------------------------------------------------ stored tables
+
+
+def enriched_latest_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and write the enriched latest-state reporting table."""
+    table = au.enriched_latest_flights(
+        tb.flights(spark, folder), tb.airports(spark, folder), tb.airlines(spark, folder)
+    )
+    return write_table(spark, f"{dataset_dir(spark, folder, 'reporting')}/enriched_latest_flights", table)
+
+
+def compact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the snapshot log and write the compacted history table."""
+    table = _compact(tb.flights(spark, folder))
+    return write_table(spark, f"{dataset_dir(spark, folder, 'history')}/compact_history", table)
+
+
+def snapshot_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and write the versioned history with validity intervals."""
+    table = _intervals(tb.flights(spark, folder))
+    return write_table(spark, f"{dataset_dir(spark, folder, 'history')}/snapshot_validity_intervals", table)
+
+
+def materialize_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each flight's latest snapshot as the reusable latest-state table."""
+    path = f"{dataset_dir(spark, folder, 'materialize')}/latest_state"
+    return dv.materialize_latest(spark, path, tb.flights(spark, folder))
+
+
+# ------------------------------------------------------------------ delivery
+
+
+def delta_row_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return dv.delta_row_classes(tb.flights(spark, folder), tb.delta(spark, folder))
+
+
+def build_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the delivery to the stored history, dropping exact repeats; returns the history."""
+    path = f"{dataset_dir(spark, folder, 'build_history')}/history"
+    return dv.extend_history(spark, path, tb.flights(spark, folder), tb.delta(spark, folder))
+
+
+def upsert_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivery into the stored latest-state table; returns the table."""
+    path = f"{dataset_dir(spark, folder, 'upsert')}/latest_state"
+    return dv.upsert_latest_state(spark, path, tb.flights(spark, folder), tb.delta(spark, folder))
+
+
+def latest_state_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change feed of merging the delivery, written next to the updated latest state."""
+    return dv.delivery_changes(
+        spark, dataset_dir(spark, folder, "changes"), tb.flights(spark, folder), tb.delta(spark, folder)
+    )
+
+
+# -------------------------------------------------------------------- ingest
+
+
+def ingest_status_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the delivered lines and write accepted rows and the quarantine; returns accepted rows."""
+    accepted, _ = ing.write_ingest(spark, dataset_dir(spark, folder, "ingest"), tb.feed_lines(spark, folder))
+    return accepted
+
+
+def quarantine_status_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the delivered lines and write both outputs; returns the quarantine."""
+    _, rejected = ing.write_ingest(spark, dataset_dir(spark, folder, "ingest"), tb.feed_lines(spark, folder))
+    return rejected
+
+
+def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ing.feed_file_summary(tb.feed_lines(spark, folder))
+
+
+# -------------------------------------------------------------------- events
+
+
+def events_latest_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return latest_per_key(tb.events(spark, folder), "user_id", "ts")
+
+
+def events_log_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return log_profile(tb.events(spark, folder).select("user_id"), "user_id")
+
+
+def events_single_event_users(spark: SparkSession, folder: str) -> DataFrame:
+    return rows_with_n_versions(tb.events(spark, folder), "user_id", 1)
+
+
+def events_gap_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    pairs = version_gap_pairs(tb.events(spark, folder), "user_id", "ts", keep=["user_id", "event_type"])
+    return gap_summary(pairs, ["event_type"], "user_id", "ts", "users", "mean_gap_us")
