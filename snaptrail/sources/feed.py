@@ -29,8 +29,9 @@ from snaptrail.columns import INTEGER_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
 HEADER = ",".join(SNAPSHOT_COLUMNS)
 _SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_INTEGER_SHAPE = r"^[+-]?\d+$"
+_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_INTEGER_SHAPE = r"^[+-]?\d+\z"
+_BOM = "\ufeff"
 
 KIND_EMPTY = "empty"
 KIND_HEADER = "header"
@@ -39,8 +40,8 @@ KIND_DATA = "data"
 
 def cleaned_line(line: Column) -> Column:
     """The line without a trailing carriage return and a leading byte-order mark."""
-    no_cr = F.regexp_replace(line, "\r$", "")
-    return F.regexp_replace(no_cr, "^﻿", "")
+    no_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.when(no_cr.startswith(_BOM), no_cr.substr(F.lit(2), F.length(no_cr))).otherwise(no_cr)
 
 
 def _fields(text: Column) -> Column:
@@ -50,7 +51,7 @@ def _fields(text: Column) -> Column:
 
 def _unquote(trimmed: Column) -> Column:
     enclosed = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
-    return F.when(enclosed, F.regexp_extract(trimmed, r'^"(.*)"$', 1)).otherwise(trimmed)
+    return F.when(enclosed, trimmed.substr(F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
