@@ -125,14 +125,14 @@ def file_summary(lines: DataFrame) -> DataFrame:
 def read_status_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of delivered CSV files at ``path`` as (line_id, file_name, line_no, line).
 
-    Each file is read whole and split into numbered lines, so line numbers are
+    Each file is read whole (``binaryFile``), decoded as UTF-8 and split into numbered lines, so line numbers are
     exact; this suits status files, which the feed delivers in bounded sizes.
     Very large inputs should arrive already as numbered lines.  A final empty
     piece after the last newline is not a line.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.split(F.col("value"), "\n", -1).alias("__lines")
-    )
+    raw = spark.read.format("binaryFile").load(path)
+    text = F.decode(F.col("content"), "UTF-8")
+    files = raw.select(F.col("path").alias("file_name"), F.split(text, "\n", -1).alias("__lines"))
     return files_to_lines(files)
 
 

@@ -1,9 +1,13 @@
 """Tables written by the jobs, as versioned folders of Parquet files.
 
 A table lives in one folder and each write adds a new version folder
-``v=000001``, ``v=000002`` ... next to the earlier ones; Spark's ``_SUCCESS``
-marker tells a finished version from one a failed run left behind, which is
-simply ignored.  Readers take the newest finished version.  Nothing already
+``v=000001-1``, ``v=000002-1`` ... (version, attempt) next to the earlier
+ones; Spark's ``_SUCCESS`` marker tells a finished attempt from one a failed
+run left behind, which is simply ignored, and a retried version gets the next
+attempt number.  Readers take the newest finished version.  A version number
+can be chosen by the writer, e.g. a streaming batch id: writing a version that
+is already finished returns it unchanged, which makes replayed batches
+harmless.  An append table reads the union of all its finished versions.  Nothing already
 written is ever deleted or overwritten, so a rerun or a merge that fails
 halfway leaves the table as it was, and writing the same content again leaves
 its content unchanged.
@@ -21,7 +25,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "snaptrail.output.dir"
-_VERSION = re.compile(r"^v=(\d{6,})$")
+_VERSION = re.compile(r"^v=(\d{6,})-(\d+)$")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,42 +56,69 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         jvm = spark.sparkContext._jvm
-        self._jpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hpath = jvm.org.apache.hadoop.fs.Path
+        self._jpath = self._hpath(self.path)
         self._fs = self._jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._jvm = jvm
 
-    def _versions(self) -> list[tuple[int, bool]]:
+    def _attempts(self) -> dict[int, list[tuple[int, bool]]]:
+        found: dict[int, list[tuple[int, bool]]] = {}
         if not self._fs.exists(self._jpath):
-            return []
-        found = []
+            return found
         for status in self._fs.listStatus(self._jpath):
             m = _VERSION.match(status.getPath().getName())
             if m and status.isDirectory():
-                done = self._fs.exists(self._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-                found.append((int(m.group(1)), bool(done)))
-        return sorted(found)
+                done = self._fs.exists(self._hpath(status.getPath(), "_SUCCESS"))
+                found.setdefault(int(m.group(1)), []).append((int(m.group(2)), bool(done)))
+        return found
 
-    def current_version(self) -> int | None:
-        done = [v for v, ok in self._versions() if ok]
-        return done[-1] if done else None
+    def _finished(self) -> dict[int, str]:
+        out = {}
+        for version, attempts in self._attempts().items():
+            done = sorted(a for a, ok in attempts if ok)
+            if done:
+                out[version] = self._dir(version, done[0])
+        return out
+
+    def _dir(self, version: int, attempt: int) -> str:
+        return f"{self.path}/v={version:06d}-{attempt}"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:06d}"
+    def current_version(self) -> int | None:
+        finished = self._finished()
+        return max(finished) if finished else None
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest finished version, or the newest one below ``before``."""
+        finished = {v: p for v, p in self._finished().items() if before is None or v < before}
+        if not finished:
             raise FileNotFoundError(f"table {self.path} has no finished version")
-        return self.spark.read.parquet(self.version_path(version))
-
-    def write(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it read back from storage."""
-        versions = self._versions()
-        nxt = (versions[-1][0] + 1) if versions else 1
-        target = self.version_path(nxt)
+        return self.spark.read.parquet(finished[max(finished)])
+
+    def read_all(self, schema=None) -> DataFrame:
+        """Union of every finished version, for tables that grow by appended parts."""
+        paths = [p for _, p in sorted(self._finished().items())]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"table {self.path} has no finished version")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
+
+    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as ``version`` (default: the next one) and return it read back.
+
+        If ``version`` is already finished, nothing is written and the stored
+        rows are returned.
+        """
+        attempts = self._attempts()
+        if version is None:
+            version = (max(attempts) + 1) if attempts else 1
+        finished = self._finished()
+        if version in finished:
+            return self.spark.read.parquet(finished[version])
+        attempt = max((a for a, _ in attempts.get(version, [])), default=0) + 1
+        target = self._dir(version, attempt)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
