@@ -142,3 +142,54 @@ def enriched_latest_flights(flights: DataFrame, airports: DataFrame, airlines: D
         "airport_code",
         [("airport_name", "departure_airport_name"), ("country", "departure_country")],
     )
+
+
+# ------------------------------------------------------------------ approx
+
+
+def approx_distinct_flights_by_day(flights: DataFrame) -> DataFrame:
+    """Approximate distinct flights updated on each calendar day."""
+    from snaptrail.operators.approx import approx_distinct_by
+
+    rows = flights.where(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull()).select(
+        F.to_date(VERSION).alias("update_date"), KEY
+    )
+    return approx_distinct_by(rows, ["update_date"], KEY, "approx_flights")
+
+
+def approx_delay_quantiles_by_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delay per departure country, from latest rows."""
+    from snaptrail.operators.approx import approx_quantiles_by
+
+    joined = enrich(latest_state(flights), airports, "departure_airport", "airport_code", [("country", "country")])
+    return approx_quantiles_by(
+        joined, ["country"], "delay_mins", [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")], "flights_with_delay"
+    )
+
+
+def approx_gap_quantiles_by_airport(flights: DataFrame) -> DataFrame:
+    """Approximate median and 95th percentile of the gap between consecutive snapshots, per airport."""
+    from snaptrail.operators.approx import approx_quantiles_by
+    from snaptrail.plans.flights import snapshot_version_gaps
+
+    gaps = snapshot_version_gaps(flights)
+    return approx_quantiles_by(
+        gaps, ["departure_airport"], "gap_us", [(0.5, "p50_gap_us"), (0.95, "p95_gap_us")], "gaps"
+    )
+
+
+def frequent_routes_approx(flights: DataFrame, share: float = 0.01) -> DataFrame:
+    """Routes carrying at least ``share`` of all snapshot rows, with their row counts."""
+    from snaptrail.operators.approx import heavy_hitters
+
+    return heavy_hitters(flights.select("departure_airport", "arrival_airport"), ["departure_airport", "arrival_airport"], share, "approx_rows")
+
+
+def stratified_flight_sample(flights: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """About ``fraction`` of the flights of each latest airline, with every row of each chosen flight."""
+    from snaptrail.operators.sampling import choose_keys, rows_of_keys
+
+    rows = flights.select(*SNAPSHOT_COLUMNS).where(F.col(KEY).isNotNull())
+    strata = latest_state(rows).select(KEY, "airline_code")
+    chosen = choose_keys(strata, KEY, "airline_code", fraction, seed)
+    return rows_of_keys(rows, chosen, KEY)

@@ -286,3 +286,73 @@ def events_single_event_users(spark: SparkSession, folder: str) -> DataFrame:
 def events_gap_by_type(spark: SparkSession, folder: str) -> DataFrame:
     pairs = version_gap_pairs(tb.events(spark, folder), "user_id", "ts", keep=["user_id", "event_type"])
     return gap_summary(pairs, ["event_type"], "user_id", "ts", "users", "mean_gap_us")
+
+
+# -------------------------------------------------------- approximate reports
+
+
+def approx_distinct_flights_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return au.approx_distinct_flights_by_day(tb.flights(spark, folder))
+
+
+def approx_delay_quantiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return au.approx_delay_quantiles_by_country(tb.flights(spark, folder), tb.airports(spark, folder))
+
+
+def approx_gap_quantiles_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return au.approx_gap_quantiles_by_airport(tb.flights(spark, folder))
+
+
+def frequent_routes_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return au.frequent_routes_approx(tb.flights(spark, folder))
+
+
+def stratified_flight_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return au.stratified_flight_sample(tb.flights(spark, folder))
+
+
+# -------------------------------------------------------------------- models
+
+
+def delay_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    from snaptrail.plans import models
+
+    return models.delay_prediction_model(tb.flights(spark, folder))
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    from snaptrail.plans import models
+
+    return models.cancellation_risk_model(tb.flights(spark, folder))
+
+
+# ------------------------------------------------------------ runs and review
+
+
+def delay_anomaly_flights(spark: SparkSession, folder: str) -> DataFrame:
+    from snaptrail.plans.anomaly import delay_anomaly_flights as anomalies
+
+    return anomalies(tb.flights(spark, folder), tb.airports(spark, folder))
+
+
+def flight_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute and write the seventeen flight analyses; one row per analysis with its row count."""
+    from snaptrail.plans import runs
+
+    return runs.flight_report_run(
+        spark, dataset_dir(spark, folder, "reports"), tb.flights(spark, folder), tb.airports(spark, folder), tb.airlines(spark, folder)
+    )
+
+
+def daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly load over the folder's delivered lines and stored history; returns the latest state."""
+    from snaptrail.plans import runs
+
+    return runs.daily_load(
+        spark,
+        dataset_dir(spark, folder, "daily_load"),
+        tb.feed_lines(spark, folder),
+        tb.flights(spark, folder),
+        tb.airports(spark, folder),
+        tb.airlines(spark, folder),
+    )
