@@ -44,16 +44,10 @@ def approx_quantiles_by(
 def heavy_hitters(df: DataFrame, by: Sequence[str], share: float, count_name: str) -> DataFrame:
     """Groups holding at least ``share`` of all rows, with their row counts.
 
-    Rows are counted per group with a map-side-combined aggregation; the
-    grand total is then a sum over those per-group counts, whose number is
-    bounded by the number of distinct groups rather than by the rows.
+    Rows are counted per group with a map-side-combined aggregation.  The
+    grand total is a scalar subquery, a row count that Spark plans as its own
+    partial aggregate, so no task sees all the groups.
     """
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias(count_name))
-    from pyspark.sql import Window
-
-    total = F.sum(count_name).over(Window.partitionBy())
-    return (
-        counts.withColumn("__total", total)
-        .where(F.col(count_name) >= F.lit(share) * F.col("__total"))
-        .select(*by, F.col(count_name).cast("bigint"))
-    )
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col(count_name) >= F.lit(share) * total).select(*by, F.col(count_name).cast("bigint"))
