@@ -28,12 +28,19 @@ def enrich(
     dim_key: str,
     columns: Sequence[tuple[str, str]],
     limit: int = BROADCAST_ROW_LIMIT,
+    broadcast: bool | None = None,
 ) -> DataFrame:
-    """Left-join ``facts`` to ``dim`` on ``fact_key = dim_key``, adding ``(dim column, new name)`` pairs."""
+    """Left-join ``facts`` to ``dim`` on ``fact_key = dim_key``, adding ``(dim column, new name)`` pairs.
+
+    ``broadcast`` skips the size check when the caller has already made it,
+    as a job that joins the same dimension to every micro-batch does.
+    """
     side = dim.select(
         F.col(dim_key).alias("__dim_key"), *[F.col(c).alias(n) for c, n in columns]
     )
-    if small_enough_to_broadcast(side, limit):
+    if broadcast is None:
+        broadcast = small_enough_to_broadcast(side, limit)
+    if broadcast:
         side = F.broadcast(side)
     joined = facts.join(side, facts[fact_key] == side["__dim_key"], "left")
     return joined.drop("__dim_key")

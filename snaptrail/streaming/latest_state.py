@@ -45,6 +45,15 @@ class LatestStateStream:
         return VersionedTable(self.spark, self.state_path)
 
     def _merge(self, changed: DataFrame, batch_id: int) -> None:
+        # The batch's rows feed the state write and every report; keep them
+        # rather than re-running the micro-batch for each use.
+        changed = changed.persist()
+        try:
+            self._merge_rows(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    def _merge_rows(self, changed: DataFrame, batch_id: int) -> None:
         table = self.state_table()
         version = batch_id + 1
         try:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.functions.numeric import div_half_away
-from snaptrail.operators.dimensions import enrich
+from snaptrail.operators.dimensions import enrich, small_enough_to_broadcast
 from snaptrail.sources.sinks import VersionedTable
 
 
@@ -67,10 +67,16 @@ def status_counts(report: AdditiveReport) -> DataFrame:
 
 
 def delay_by_country_report(spark: SparkSession, path: str, airports: DataFrame) -> AdditiveReport:
-    """Per departure country: joined latest rows with a key, and the delay sum and count."""
+    """Per departure country: joined latest rows with a key, and the delay sum and count.
+
+    The airports' size is checked once here, not in every micro-batch.
+    """
+    small = small_enough_to_broadcast(airports)
 
     def prepare(rows: DataFrame) -> DataFrame:
-        return enrich(rows, airports, "departure_airport", "airport_code", [("country", "country")])
+        return enrich(
+            rows, airports, "departure_airport", "airport_code", [("country", "country")], broadcast=small
+        )
 
     return AdditiveReport(
         spark,
