@@ -125,24 +125,60 @@ def file_summary(lines: DataFrame) -> DataFrame:
 def read_status_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of delivered CSV files at ``path`` as (line_id, file_name, line_no, line).
 
-    Each file is read whole (``binaryFile``), decoded as UTF-8 and split into numbered lines, so line numbers are
-    exact; this suits status files, which the feed delivers in bounded sizes.
-    Very large inputs should arrive already as numbered lines.  A final empty
-    piece after the last newline is not a line.
+    Files are read with Spark's text source, split on ``\\n`` only (a ``\\r``
+    before it stays on the line for the parser to drop), so a large file is
+    read by many tasks and still numbered exactly; see :func:`number_lines`.
+    ``file_name`` is the file's path.  The reader drops a byte-order mark
+    that starts a file, which the parser would drop anyway.
     """
-    raw = spark.read.format("binaryFile").load(path)
-    text = F.decode(F.col("content"), "UTF-8")
-    files = raw.select(F.col("path").alias("file_name"), F.split(text, "\n", -1).alias("__lines"))
-    return files_to_lines(files)
-
-
-def files_to_lines(files: DataFrame) -> DataFrame:
-    """(file_name, __lines array) to one row per numbered line."""
-    lines = files.select("file_name", F.size("__lines").alias("__n"), F.posexplode("__lines").alias("pos", "line"))
-    lines = lines.where(~((F.col("pos") == F.col("__n") - 1) & (F.col("line") == "")))
-    return lines.select(
-        F.xxhash64("file_name", "pos").alias("line_id"),
+    raw = spark.read.option("lineSep", "\n").text(path)
+    return number_lines(
+        raw.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias(SPLIT),
+            F.col("value").alias("line"),
+        )
+    )
+
+
+# Column holding the first byte of the file split that read a line.
+SPLIT = "__split"
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Text-source rows (file_name, ``__split``, line) in read order to (line_id, file_name, line_no, line).
+
+    The text source reads each file in splits, and a split is read whole by one
+    task, in file order.  ``monotonically_increasing_id`` is taken as the first
+    step, before any shuffle; it holds the partition in its upper bits and the
+    record number within the partition in its lower bits, so a split's lines
+    get consecutive ids.  A line's number within its split is then its id
+    minus the split's smallest id, and the split's offset is the count of lines
+    in the file's earlier splits.  Only one row per split is aggregated and
+    joined back, so the lines themselves are never shuffled.
+    """
+    from pyspark.sql import Window
+
+    from snaptrail.operators.dimensions import small_enough_to_broadcast
+
+    seq = lines.withColumn("__seq", F.monotonically_increasing_id())
+    splits = seq.groupBy("file_name", SPLIT).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__seq").alias("__first")
+    )
+    earlier = Window.partitionBy("file_name").orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        F.col("file_name").alias("__file"),
+        F.col(SPLIT).alias("__at"),
+        "__first",
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
+    )
+    if small_enough_to_broadcast(splits):
+        splits = F.broadcast(splits)
+    on = (seq["file_name"] == splits["__file"]) & (seq[SPLIT] == splits["__at"])
+    pos = (F.col("__offset") + F.col("__seq") - F.col("__first")).cast("int")
+    return seq.join(splits, on, "inner").select(
+        F.xxhash64("file_name", pos).alias("line_id"),
         "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+        (pos + 1).alias("line_no"),
         "line",
     )

@@ -6,8 +6,10 @@ micro-batch's accepted rows and quarantined lines are written as that batch's
 part of two append tables; a batch replayed after a failure finds its part
 already finished and writes nothing.
 
-Files are read whole so that line numbers are exact, and a partition folder
-``file_name=...`` above a file names the delivered file it holds.
+Files are read in splits by Spark's text source and their lines numbered
+exactly (:func:`snaptrail.sources.feed.number_lines`), so no file passes
+through one task whole; a partition folder ``file_name=...`` above a file
+names the delivered file it holds.
 """
 
 from __future__ import annotations
@@ -16,33 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pyspark.sql import types as T
-
-from snaptrail.sources.feed import accepted_rows, files_to_lines, quarantined_lines
+from snaptrail.sources.feed import SPLIT, accepted_rows, number_lines, quarantined_lines
 from snaptrail.sources.sinks import VersionedTable
 
 
-# Columns of Spark's binaryFile source, plus the file_name partition folder.
-LANDED_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modificationTime", T.TimestampType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("content", T.BinaryType()),
-        T.StructField("file_name", T.StringType()),
-    ]
-)
-
-
 def status_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed files as (file_name, __lines), each file read whole as UTF-8."""
-    reader = spark.readStream.format("binaryFile")
+    """Stream of landed lines as (file_name, ``__split``, line), read in splits by Spark's text source.
+
+    Lines are split on ``\\n`` only, as :func:`snaptrail.sources.feed.read_status_files`
+    does; a partition folder ``file_name=...`` names the file, else its path does.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.schema(LANDED_FILE_SCHEMA).load(path)
-    name = F.coalesce(F.col("file_name"), F.col("path"))
-    text = F.decode(F.col("content"), "UTF-8")
-    return raw.select(name.alias("file_name"), F.split(text, "\n", -1).alias("__lines"))
+    raw = reader.schema("value string, file_name string").load(path)
+    return raw.select(
+        F.coalesce(F.col("file_name"), F.col("_metadata.file_path")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias(SPLIT),
+        F.col("value").alias("line"),
+    )
 
 
 def start_ingest(
@@ -58,9 +52,12 @@ def start_ingest(
     quarantine = VersionedTable(spark, quarantine_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = files_to_lines(batch)
-        accepted.write(accepted_rows(lines), batch_id + 1)
-        quarantine.write(quarantined_lines(lines), batch_id + 1)
+        lines = number_lines(batch).persist()
+        try:
+            accepted.write(accepted_rows(lines), batch_id + 1)
+            quarantine.write(quarantined_lines(lines), batch_id + 1)
+        finally:
+            lines.unpersist()
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     if trigger_once:
