@@ -82,6 +82,9 @@ class VersionedTable:
     def _dir(self, version: int, attempt: int) -> str:
         return f"{self.path}/v={version:06d}-{attempt}"
 
+    def finished_versions(self) -> list[int]:
+        return sorted(self._finished())
+
     def current_version(self) -> int | None:
         finished = self._finished()
         return max(finished) if finished else None
@@ -105,6 +108,15 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*paths)
 
+    def read_between(self, after: int | None = None, before: int | None = None) -> DataFrame | None:
+        """Union of the finished versions ``v`` with ``after < v < before``, or None when there are none."""
+        paths = [
+            p
+            for v, p in sorted(self._finished().items())
+            if (after is None or v > after) and (before is None or v < before)
+        ]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as ``version`` (default: the next one) and return it read back.
 

@@ -4,12 +4,16 @@ The per-flight state is a streaming aggregation: the ``max`` of a struct that
 compares like history order, so Spark's state store (kept in the query's
 checkpoint) holds each flight's newest row, and late rows that are newer in
 history order still win.  In update mode every micro-batch emits the flights
-whose state changed; a ``foreachBatch`` sink merges them into a versioned
-latest-state table whose version number is the batch id, so a batch replayed
-after a restart rewrites nothing.
-
-Reports are maintained incrementally: the sink reads the previous state of the
-changed flights, retracts their old contribution and adds the new one.
+whose state changed, each with its new latest row.
+
+A ``foreachBatch`` sink appends those rows as the batch's part of a change
+table (version = batch id + 1, so a batch replayed after a restart writes
+nothing), so a batch writes only what it changed.  The current state is the
+latest row per flight over a compacted base and the parts after it; every
+``compact_every`` batches the base is rewritten, which bounds the parts a read
+scans.  Reports are maintained incrementally: the sink looks up the previous
+state of just the changed flights, retracts their old contribution and adds
+the new one.
 """
 
 from __future__ import annotations
@@ -40,12 +44,41 @@ class LatestStateStream:
     key: str
     version: str
     reports: Sequence[Report] = field(default_factory=list)
-
-    def state_table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.state_path)
+    compact_every: int = 20
+
+    def _parts(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.state_path}/changes")
+
+    def _base(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.state_path}/base")
+
+    def _rows_before(self, version: int | None = None) -> DataFrame | None:
+        """Stored rows that can be a flight's state before ``version`` (None: now).
+
+        They are the newest compacted base below ``version`` and the parts after it.
+        """
+        base = self._base()
+        below = [v for v in base.finished_versions() if version is None or v < version]
+        base_version = max(below) if below else None
+        pieces = []
+        if base_version is not None:
+            pieces.append(base.read(before=base_version + 1))
+        parts = self._parts().read_between(after=base_version, before=version)
+        if parts is not None:
+            pieces.append(parts)
+        if not pieces:
+            return None
+        return pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The latest state of every flight, as stored now or before version ``before``."""
+        rows = self._rows_before(before)
+        if rows is None:
+            raise FileNotFoundError(f"no state stored at {self.state_path}")
+        return latest_per_key(rows, self.key, self.version)
 
     def _merge(self, changed: DataFrame, batch_id: int) -> None:
-        # The batch's rows feed the state write and every report; keep them
+        # The batch's rows feed the change part and every report; keep them
         # rather than re-running the micro-batch for each use.
         changed = changed.persist()
         try:
@@ -54,30 +87,20 @@ class LatestStateStream:
             changed.unpersist()
 
     def _merge_rows(self, changed: DataFrame, batch_id: int) -> None:
-        table = self.state_table()
         version = batch_id + 1
-        try:
-            previous = table.read(before=version)
-        except FileNotFoundError:
-            previous = None
-        if previous is None:
-            new_state = table.write(changed, version)
-            old_rows = changed.limit(0)
-        else:
-            cols = previous.columns
-            old_rows = previous.join(
-                changed.select(F.col(self.key).alias("__ck")),
-                previous[self.key].eqNullSafe(F.col("__ck")),
-                "left_semi",
-            )
-            new_state = table.write(
-                latest_per_key(previous.unionByName(changed.select(*cols)), self.key, self.version), version
-            )
-        new_rows = new_state.join(
-            changed.select(F.col(self.key).alias("__ck")), new_state[self.key].eqNullSafe(F.col("__ck")), "left_semi"
-        )
-        for report in self.reports:
-            report(old_rows, new_rows, batch_id)
+        earlier = self._rows_before(version) if self.reports else None
+        new_rows = self._parts().write(changed, version)
+        if self.reports:
+            if earlier is None:
+                old_rows = new_rows.limit(0)
+            else:
+                keys = changed.select(F.col(self.key).alias("__ck"))
+                touched = earlier.join(keys, earlier[self.key].eqNullSafe(F.col("__ck")), "left_semi")
+                old_rows = latest_per_key(touched, self.key, self.version)
+            for report in self.reports:
+                report(old_rows, new_rows, batch_id)
+        if version % self.compact_every == 0:
+            self._base().write(self.current(before=version + 1), version)
 
     def start(self, stream: DataFrame, trigger_once: bool = True) -> StreamingQuery:
         """Start the query; with ``trigger_once`` it processes what is available and stops."""
@@ -97,5 +120,6 @@ class LatestStateStream:
         return writer.start()
 
 
-def current_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return VersionedTable(spark, state_path).read()
+def current_state(stream: LatestStateStream) -> DataFrame:
+    """The latest state kept by ``stream``'s tables."""
+    return stream.current()
