@@ -37,3 +37,12 @@ def test_no_python_in_the_plan(spark, sf001, out_dir, name):
     text = plan(getattr(jobs, name)(spark, sf001))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
+
+
+def test_delivered_lines_are_numbered_without_a_shuffle_of_the_lines(spark, tmp_path):
+    # A made-up two-line file; only the plan's shape matters here.
+    (tmp_path / "a.csv").write_text("x\ny\n", encoding="utf-8")
+    from snaptrail.sources.feed import read_status_files
+
+    text = plan(read_status_files(spark, str(tmp_path)))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
