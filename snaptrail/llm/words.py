@@ -97,11 +97,14 @@ def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.nd
         a = b
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """All words of the texts whose bytes lie between consecutive offsets."""
+def find_words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray = IS_WORD) -> Words:
+    """All words of the texts whose bytes lie between consecutive offsets.
+
+    ``members`` tells for each byte value whether words consist of it.
+    """
     n = len(data)
     inside = np.zeros(n + 2, dtype=bool)
-    inside[1:-1] = IS_WORD[data]
+    inside[1:-1] = members[data]
     begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < n)]
     begins[edges] = inside[edges + 1]
