@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from snaptrail.llm import decontaminate as dc
 from snaptrail.llm import scaled_sketch as sk
+from snaptrail.llm.backoff import backoff_scores
+from snaptrail.llm.importance import resample
+from snaptrail.llm.language import identify
+from snaptrail.llm.near_duplicates import near_duplicates
+from snaptrail.llm.packing import pack_tokens
 from snaptrail.llm.page_difference import main_texts
 from snaptrail.llm.trie_bpe import encode_texts
 from snaptrail.llm.url_rules import ALLOW, BLOCK, judge_urls
@@ -42,6 +47,37 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of near-duplicates and the number of documents it is similar to."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+# Documents that the quality model takes for its target text.
+GOOD = "quality = 1 and toxic = 0"
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that resemble those labelled good and harmless, with their log weights."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return resample(docs, _table(spark, folder, "labels"), F.expr(GOOD)).select("row.doc_id", "found.weight")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language by text, declared language and source, with the probability."""
+    return identify(_table(spark, folder, "documents"), declared="lang", host="source")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its score under the collection's own language model."""
+    return backoff_scores(_table(spark, folder, "documents"))
+
+
+def training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids, packed into rows of equal length."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack_tokens(_table(spark, folder, "documents"), vocabulary)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, its URL's host and path, the longest host and path rule that fits, and the verdict."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

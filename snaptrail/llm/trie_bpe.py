@@ -177,8 +177,8 @@ class WordEncoder:
             self.known, self.words, self.apart = {}, {}, {}
         self.known |= {text: (np.array([i], "<u4").tobytes(), text) for text, i in self.special.items()}
         chunks = [self._chunks(t or "") for t in texts]
-        new = {c: self.pieces.findall(c) for c in set().union(*chunks) - self.known.keys()}
-        self.encode_words(set().union(*new.values()) - self.words.keys())
+        new = {c: self.pieces.findall(c) for c in set().union(*chunks) if c not in self.known}
+        self.encode_words({w for w in set().union(*new.values()) if w not in self.words})
         for chunk, words in new.items():
             ids = b"".join([self.words[w] for w in words])
             self.known[chunk] = (ids, " ".join([self.names[i] for i in np.frombuffer(ids, "<u4").tolist()]))
