@@ -33,7 +33,7 @@ def sketch(text: Column, share: float = SHARE, n: int = SHINGLE_WORDS) -> Column
     only texts without words have an empty sketch.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
-    limit, nothing = int(share * (1 << 63)), F.array().cast("array<bigint>")
+    limit, nothing = min(int(share * (1 << 63)), (1 << 63) - 1), F.array().cast("array<bigint>")
 
     # Without their lowest bit the hashes are never negative.
     def of_hashes(hashes: Column) -> Column:
