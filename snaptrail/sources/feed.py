@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from snaptrail.columns import INTEGER_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, TIME_COLUMNS
 
 HEADER = ",".join(SNAPSHOT_COLUMNS)
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_CUT = "\n"  # never inside a line
 _TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 _INTEGER_SHAPE = r"^[+-]?\d+\z"
 _BOM = "\ufeff"
@@ -45,8 +45,21 @@ def cleaned_line(line: Column) -> Column:
 
 
 def _fields(text: Column) -> Column:
-    quoted = text.contains('"')
-    return F.when(quoted, F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)).otherwise(F.split(text, ",", -1))
+    """The text split at the commas that an even number of quotes follows.
+
+    Works part by part between the quotes, so lines with any number of quotes are safe.
+    """
+
+    def cut(parts: Column) -> Column:
+        def mark(part: Column, i: Column) -> Column:
+            return F.when((F.size(parts) - i) % 2 == 1, F.translate(part, ",", _CUT)).otherwise(part)
+
+        marked = F.transform(parts, mark)
+        return F.split(F.array_join(marked, '"'), _CUT, -1)
+
+    # The lambda binds the parts, so that they are split once and not again for each part.
+    quoted = F.transform(F.array(F.split(text, '"', -1)), cut)[0]
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def _unquote(trimmed: Column) -> Column:
@@ -58,9 +71,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``kind`` (empty, header, data), parsed ``__f`` fields and a rejection ``reason``."""
     text = cleaned_line(F.col("line"))
     kind = F.when(text == "", F.lit(KIND_EMPTY)).when(text == HEADER, F.lit(KIND_HEADER)).otherwise(F.lit(KIND_DATA))
-    staged = lines.withColumn("__text", text).withColumn("kind", kind)
-    fields = F.transform(_fields(F.col("__text")), lambda f: _unquote(F.trim(f)))
-    staged = staged.withColumn("__f", F.when(F.col("kind") == KIND_DATA, fields))
+    fields = F.when(kind == KIND_DATA, F.transform(_fields(text), lambda f: _unquote(F.trim(f))))
+    # A generator keeps later filters and projections above it, so each line is parsed once.
+    staged = lines.select("*", F.inline(F.array(F.struct(kind.alias("kind"), fields.alias("__f")))))
     n_fields = F.size("__f")
 
     def field(name: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.columns import SNAPSHOT_COLUMNS
 from snaptrail.operators.dimensions import enrich
-from snaptrail.operators.sampling import choose_keys
+from snaptrail.operators.sampling import choose_keys, key_uniform
 from snaptrail.plans import audit, jobs
 from snaptrail.plans.flights import latest_state
 from snaptrail.sources import tables as tb
@@ -130,14 +130,16 @@ def test_stratified_sample_sizes_whole_histories_and_repeatability(spark):
     assert as_multiset(again) == as_multiset(got)
 
 
-def test_large_strata_are_sampled_without_ranking(spark):
-    keys = spark.range(20_000).select(
-        F.concat(F.lit("k"), F.col("id").cast("string")).alias("k"), (F.col("id") % 2).alias("s")
-    )
-    chosen = choose_keys(keys, "k", "s", 0.05, seed=3, exact_limit=100)
-    counts = {r["s"]: r["count"] for r in chosen.join(keys, "k").groupBy("s").count().collect()}
-    for s in (0, 1):
-        assert abs(counts[s] - 500) <= max(3, 0.2 * 500), counts
+def test_strata_of_any_size_give_the_keys_with_the_smallest_numbers(spark):
+    sizes = {"a": 1, "b": 60, None: 700, "c": 150_000}
+    strata = spark.createDataFrame([(s, n) for s, n in sizes.items()], "s string, n int")
+    numbers = strata.select("s", F.explode(F.sequence(F.lit(1), "n")).alias("i"))
+    keys = numbers.select(F.concat_ws("-", "s", "i").alias("k"), "s")
+    chosen = {r["k"] for r in choose_keys(keys, "k", "s", 0.05, seed=3).collect()}
+    numbered = keys.withColumn("u", key_uniform("k", 3)).collect()
+    for stratum, n in sizes.items():
+        own = sorted((r["u"], r["k"]) for r in numbered if r["s"] == stratum)
+        assert {k for _, k in own} & chosen == {k for _, k in own[: max(1, round(0.05 * n))]}
 
 
 def _scored_with_labels(spark, folder, name, column):

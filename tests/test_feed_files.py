@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from snaptrail.sources import feed
 from snaptrail.sources.feed import accepted_rows, read_status_files
 
 
@@ -61,3 +62,19 @@ def test_line_numbers_are_exact_across_file_splits(spark):
         assert sorted(got.get(name, [])) == _expected(data), name
     assert accepted == sum(1 for i in range(6000) if i % 97 and i % 89)
     assert len({(n, no) for n, v in got.items() for no, _ in v}) == sum(len(v) for v in got.values())
+
+
+def test_quotes_in_any_number_and_place(spark):
+    quoted = ",".join(['"x"'] * 200_000)
+    good = '"XA-1-20240101-AAA-BBB",XA,AAA,"B,B",,,,,5,OT,,,landed,,'
+    lines = [(1, "f", 1, quoted), (2, "f", 2, good), (3, "f", 3, 'a"b,c'), (4, "f", 4, '"')]
+    table = spark.createDataFrame(lines, "line_id long, file_name string, line_no int, line string")
+    rejected = {r["line_no"]: r["reason"] for r in feed.quarantined_lines(table).collect()}
+    assert rejected == {1: "field_count", 3: "field_count", 4: "field_count"}
+    accepted = feed.accepted_rows(table)
+    assert [(r["unique_identifier"], r["arrival_airport"], r["delay_mins"]) for r in accepted.collect()] == [
+        ("XA-1-20240101-AAA-BBB", "B,B", 5)
+    ]
+    # Each line is split once: at quotes, at the marks, and at plain commas.
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") <= 3
