@@ -222,7 +222,8 @@ def sessions(
     n = with_neighbours(hist, [version])
     starts = ~F.col("__has_prev") | (micros_between(f"__prev_{version}", version) > F.lit(gap_us))
     n = n.withColumn("__start", F.when(starts, F.col(version)))
-    running = hist.piece_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame gives rows of equal time one value, in whatever order they stand.
+    running = hist.piece_window().rangeBetween(Window.unboundedPreceding, Window.currentRow)
     n = n.withColumn("__run", F.max("__start").over(running))
     if hist.has_hot_keys:
         carry = (

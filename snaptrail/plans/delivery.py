@@ -40,16 +40,16 @@ def extend_history(spark: SparkSession, history_path: str, base: DataFrame, deli
     """Append a delivery's new distinct rows to the history table at ``history_path``.
 
     The table starts as the distinct rows of ``base``.  Each later write adds
-    only rows the history lacks, so appending the same delivery twice adds
-    nothing.  Returns the stored history.
+    only the rows the history lacks, as a part of its own, so appending the
+    same delivery twice adds nothing.  Returns the stored history, the union of
+    all parts.
     """
     table = VersionedTable(spark, history_path)
-    if table.exists():
-        history = table.read().select(*SNAPSHOT_COLUMNS)
-    else:
-        history = table.write(base.select(*SNAPSHOT_COLUMNS).dropDuplicates())
-    added = new_distinct_rows(history, delivery.select(*SNAPSHOT_COLUMNS), KEY)
-    return table.write(history.unionByName(added))
+    if not table.exists():
+        table.write(base.select(*SNAPSHOT_COLUMNS).dropDuplicates())
+    history = table.read_all().select(*SNAPSHOT_COLUMNS)
+    table.write(new_distinct_rows(history, delivery.select(*SNAPSHOT_COLUMNS), KEY))
+    return table.read_all()
 
 
 def materialize_latest(spark: SparkSession, path: str, flights: DataFrame) -> DataFrame:

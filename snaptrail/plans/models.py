@@ -74,7 +74,8 @@ def fit_delay_effects(train: DataFrame) -> tuple[float, dict[str, dict]]:
     fitting is distributed; the model itself is one number per category of a
     handful of bounded features.
     """
-    base = float(train.agg(F.percentile_approx("label", 0.5, 10_000)).first()[0])
+    # Without training rows the model predicts 0.
+    base = float(train.agg(F.percentile_approx("label", 0.5, 10_000)).first()[0] or 0)
     effects: dict[str, dict] = {}
     for _ in range(PASSES):
         for feature in DELAY_EFFECTS:

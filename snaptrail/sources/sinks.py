@@ -41,11 +41,26 @@ def output_root(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else f"{shared_dir(spark)}/snaptrail-tables"
 
 
-def dataset_dir(spark: SparkSession, source_folder: str, job: str) -> str:
-    """Folder of the tables one job derives from one source folder."""
-    base = source_folder.rstrip("/")
-    tag = re.sub(r"[^A-Za-z0-9_.-]", "_", base.rsplit("/", 1)[-1]) or "root"
-    digest = hashlib.sha1(base.encode("utf-8")).hexdigest()[:10]
+def _files_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files at ``path``, as one text; empty if there are none."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return ""
+    files = [s for s in fs.listStatus(root) if not s.isDirectory()]
+    return "|".join(sorted(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in files))
+
+
+def dataset_dir(spark: SparkSession, source_folder: str, job: str, base: str = "flight_snapshots") -> str:
+    """Folder of the tables one job derives from one state of a source folder.
+
+    The folder's name depends on the files of the ``base`` table, so tables
+    built up from a log are started anew when the log itself has changed.
+    """
+    source = source_folder.rstrip("/")
+    tag = re.sub(r"[^A-Za-z0-9_.-]", "_", source.rsplit("/", 1)[-1]) or "root"
+    state = _files_state(spark, f"{source}/{base}.parquet")
+    digest = hashlib.sha1(f"{source}\n{state}".encode("utf-8")).hexdigest()[:10]
     return f"{output_root(spark)}/{tag}-{digest}/{job}"
 
 
