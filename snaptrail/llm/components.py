@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptrail.llm.rows import use_shared_checkpoints
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest connected node, for the nodes of edges ``a``, ``b``.
@@ -16,6 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Loops and repeated edges are harmless; each round is written to the shared
     checkpoint folder.
     """
+    use_shared_checkpoints(edges.sparkSession)
     current = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
     current, state = current.checkpoint(), None
     while True:

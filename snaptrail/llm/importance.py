@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaptrail.llm.rows import with_results
+from snaptrail.llm.rows import use_shared_checkpoints, with_results
 from snaptrail.llm.words import IS_WORD, find_words, mix, slices
 
 CELL_BITS = 22
@@ -183,6 +183,7 @@ def resample(
     labels of one kind only, every document stays.  Rows that repeat an id share
     their noise; rows without an id are sampled like others.
     """
+    use_shared_checkpoints(docs.sparkSession)
     chosen = (
         labels.where(F.col(doc_id).isNotNull())
         .select(F.col(doc_id).alias("__id"), F.coalesce(good, F.lit(False)).alias("__good"))

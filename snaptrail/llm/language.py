@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaptrail.llm.rows import with_results
+from snaptrail.llm.rows import use_shared_checkpoints, with_results
 from snaptrail.llm.words import IS_WORD, LOWER, slices
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -125,6 +125,7 @@ def identify(
     with NULL text, has no language: its columns are NULL.  Repeated rows are
     judged one by one.
     """
+    use_shared_checkpoints(docs.sparkSession)
     n = len(languages)
     evidence = {"declared": declared, "suffix": suffix, "host": host}
     plain = docs.select(

@@ -1,14 +1,16 @@
-"""Run a computation over whole Arrow batches of a text column while keeping the rows' other columns."""
+"""Helpers of the corpus operators: computations over Arrow batches of text, and the shared checkpoint folder."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snaptrail.sources.sinks import shared_dir
+
 # Text handed to one call at most, so that memory doesn't follow the batch size.
 CALL_BYTES = 16_000_000
 
@@ -47,3 +49,9 @@ def with_results(
                 yield pa.RecordBatch.from_arrays([part, found], names=["row", "found"])
 
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row")).mapInArrow(run, schema)
+
+
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Let ``checkpoint()`` write to the shared folder that the session names, unless a folder is set already."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
