@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.identifiers import all_equal_flag, key_part
-from snaptrail.functions.timeparts import SEASONS
+from snaptrail.functions.timeparts import season_label
 
 
 def fill_from(df: DataFrame, chains: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -16,16 +16,9 @@ def fill_from(df: DataFrame, chains: Mapping[str, Sequence[str]]) -> DataFrame:
     return df.withColumns({name: F.coalesce(*[F.col(c) for c in chain]) for name, chain in chains.items()})
 
 
-def with_season(
-    df: DataFrame, time: str, name: str = "season_year", labels: Sequence[tuple[str, Sequence[int]]] = SEASONS
-) -> DataFrame:
-    """Add the season label of ``time``'s month; NULL for a NULL time or an unlisted month."""
-    month = F.month(F.col(time))
-    expr: Column | None = None
-    for label, months in labels:
-        cond = month.isin(list(months))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return df.withColumn(name, expr)
+def with_season(df: DataFrame, time: Column | str, name: str = "season_year") -> DataFrame:
+    """Add the season label of ``time``'s month; NULL for a NULL time."""
+    return df.withColumn(name, season_label(time))
 
 
 def split_key(df: DataFrame, key: str, names: Sequence[str], sep: str = "-") -> DataFrame:

@@ -167,6 +167,35 @@ def value_transitions(
     )
 
 
+def value_changes(df: DataFrame, key: str, version: str, columns: Sequence[str]) -> DataFrame:
+    """One row per column whose value differs from the key's previous row, with both values as text.
+
+    Columns: the key, the later row's version, ``column_name``, ``old_value``
+    and ``new_value``.  NULL equals NULL and differs from any value.
+    """
+    n = with_neighbours(split_history(df, key, version), list(columns))
+
+    def change(c: str) -> Column:
+        old, new = F.col(f"__prev_{c}"), F.col(c)
+        row = F.struct(
+            F.lit(c).alias("column_name"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
+        )
+        return F.when(F.col("__has_prev") & ~new.eqNullSafe(old), row)
+
+    return n.select(key, version, F.inline(F.array_compact(F.array(*[change(c) for c in columns]))))
+
+
+def dwell_times(df: DataFrame, key: str, version: str, column: str) -> DataFrame:
+    """Per key and value of ``column``: the total time in microseconds (``dwell_us``) that the key spent in it.
+
+    A row's value lasts until the key's next row, and the last row's has no
+    time.  Values without any time are left out; versions must not be NULL.
+    """
+    n = with_neighbours(split_history(df, key, version), [version], previous=False, following=True)
+    stays = n.where("__has_next").select(key, column, micros_between(version, f"__next_{version}").alias("__stay"))
+    return stays.groupBy(key, column).agg(F.sum("__stay").alias("dwell_us")).where(F.col("dwell_us") > 0)
+
+
 def compact(
     df: DataFrame,
     key: str,

@@ -8,7 +8,7 @@ input partition across the network.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,17 @@ def latest_per_key(
     return ranked.withColumn(rank_column, F.col("__rn").cast("bigint")).drop("__rn")
 
 
+def with_latest_values(df: DataFrame, key: str, version: str, columns: Mapping[str, str]) -> DataFrame:
+    """All rows, each with the given columns of its key's latest row under new names; rows with a NULL key get NULLs.
+
+    The side joined has one row per key, so the adaptive skew join can split
+    the rows of a very large key over many tasks.
+    """
+    latest = latest_per_key(df.where(F.col(key).isNotNull()), key, version)
+    side = latest.select(F.col(key).alias("__latest_key"), *[F.col(c).alias(name) for c, name in columns.items()])
+    return df.join(side, df[key] == F.col("__latest_key"), "left").drop("__latest_key")
+
+
 def latest_as_of(
     df: DataFrame,
     key: str,

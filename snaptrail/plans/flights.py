@@ -8,20 +8,20 @@ them earlier would change which snapshot wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.columns import FLIGHT_KEY as KEY
 from snaptrail.columns import FLIGHT_VERSION as VERSION
 from snaptrail.columns import SNAPSHOT_COLUMNS, STATUS_CODES
-from snaptrail.functions.identifiers import all_equal_flag, compact_date, key_part
+from snaptrail.functions.identifiers import compact_date
 from snaptrail.functions.numeric import div_half_away, wide_sum
 from snaptrail.functions.timeparts import (
     micros_between,
     scheduled_departure,
-    season_label,
     year_month,
 )
+from snaptrail.operators.derive import fill_from, flag_consistency, split_key, with_season
 from snaptrail.operators.dimensions import enrich
 from snaptrail.operators.history import (
     change_profile,
@@ -58,7 +58,8 @@ def latest_state(flights: DataFrame) -> DataFrame:
     return latest_per_key(_snapshots(flights), KEY, VERSION)
 
 
-def _with_country(latest: DataFrame, airports: DataFrame) -> DataFrame:
+def with_country(latest: DataFrame, airports: DataFrame) -> DataFrame:
+    """Latest rows with the country of their departure airport."""
     return enrich(latest, airports, "departure_airport", "airport_code", [("country", "country")])
 
 
@@ -110,17 +111,25 @@ def latest_flights(flights: DataFrame) -> DataFrame:
     return latest_per_key(_snapshots(flights), KEY, VERSION, rank_column="rn")
 
 
+# A repaired time is the first one known of these columns.
+REPAIRED_DEPARTURES = {
+    "effective_local_departure": ["local_departure", "created_at"],
+    "effective_local_actual_departure": ["local_actual_departure", "local_departure", "created_at"],
+}
+REPAIRED_ARRIVALS = {
+    "effective_local_arrival": ["local_arrival", "created_at"],
+    "effective_local_actual_arrival": ["local_actual_arrival", "local_arrival", "created_at"],
+}
+
+
 def effective_departures(flights: DataFrame) -> DataFrame:
     """Latest state with departure times repaired from the schedule and creation time."""
-    latest = latest_flights(flights)
-    return latest.select(
+    return fill_from(latest_flights(flights), REPAIRED_DEPARTURES).select(
         KEY,
         "local_departure",
-        scheduled_departure().alias("effective_local_departure"),
+        "effective_local_departure",
         "local_actual_departure",
-        F.coalesce("local_actual_departure", "local_departure", "created_at").alias(
-            "effective_local_actual_departure"
-        ),
+        "effective_local_actual_departure",
         "created_at",
         "rn",
     )
@@ -128,8 +137,8 @@ def effective_departures(flights: DataFrame) -> DataFrame:
 
 def effective_times(flights: DataFrame) -> DataFrame:
     """Latest state with departure and arrival times repaired; arrival never uses departure."""
-    latest = latest_state(flights)
-    return latest.select(
+    repaired = REPAIRED_DEPARTURES | REPAIRED_ARRIVALS
+    return fill_from(latest_state(flights), repaired).select(
         KEY,
         "local_departure",
         "local_actual_departure",
@@ -137,17 +146,15 @@ def effective_times(flights: DataFrame) -> DataFrame:
         "local_actual_arrival",
         "created_at",
         "updated_at",
-        F.coalesce("local_departure", "created_at").alias("effective_local_departure"),
-        F.coalesce("local_actual_departure", "local_departure", "created_at").alias(
-            "effective_local_actual_departure"
-        ),
-        F.coalesce("local_arrival", "created_at").alias("effective_local_arrival"),
-        F.coalesce("local_actual_arrival", "local_arrival", "created_at").alias(
-            "effective_local_actual_arrival"
-        ),
+        *repaired,
     )
 
 
+def seasonal_state(flights: DataFrame) -> DataFrame:
+    """Latest state with ``season_year``, the season of the scheduled departure."""
+    return with_season(latest_state(flights), scheduled_departure())
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -160,14 +167,14 @@ def flights_by_status(flights: DataFrame) -> DataFrame:
 
 def flights_by_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Latest flights counted by departure country."""
-    joined = _with_country(latest_state(flights), airports)
+    joined = with_country(latest_state(flights), airports)
     out = group_summary(joined, ["country"], COUNT, count_of=KEY)
     return out.orderBy(F.desc(COUNT), F.asc_nulls_last("country"))
 
 
 def delay_by_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Per departure country: latest flights and their mean arrival delay."""
-    joined = _with_country(latest_state(flights), airports)
+    joined = with_country(latest_state(flights), airports)
     out = group_summary(
         joined, ["country"], COUNT, count_of=KEY, mean_of="delay_mins", mean_name=MEAN_DELAY
     )
@@ -176,15 +183,14 @@ def delay_by_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def status_by_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Latest flights counted by departure country and arrival status, pairs present only."""
-    joined = _with_country(latest_state(flights), airports)
+    joined = with_country(latest_state(flights), airports)
     out = group_summary(joined, ["country", "arrival_status"], COUNT, count_of=KEY)
     return out.orderBy(F.asc_nulls_last("country"), F.asc_nulls_last("arrival_status"))
 
 
 def delay_by_country_season(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Per departure country and season of the scheduled departure: count and mean delay."""
-    latest = latest_state(flights).withColumn("season_year", season_label(scheduled_departure()))
-    joined = _with_country(latest, airports)
+    joined = with_country(seasonal_state(flights), airports)
     out = group_summary(
         joined, ["country", "season_year"], COUNT, mean_of="delay_mins", mean_name=MEAN_DELAY
     )
@@ -193,7 +199,7 @@ def delay_by_country_season(flights: DataFrame, airports: DataFrame) -> DataFram
 
 def status_country_matrix(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Country-by-status table of latest flight counts, zeros for absent pairs."""
-    joined = _with_country(latest_state(flights), airports)
+    joined = with_country(latest_state(flights), airports)
     values = [(code, code.lower()) for code in STATUS_CODES]
     return pivot_counts(joined, "country", "arrival_status", values, null_name="no_status")
 
@@ -226,7 +232,7 @@ def delay_by_route(flights: DataFrame) -> DataFrame:
 def monthly_delay_by_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Per departure country and scheduled month: flights and mean arrival delay."""
     latest = latest_state(flights).withColumn("flight_month", year_month(scheduled_departure()))
-    joined = _with_country(latest, airports)
+    joined = with_country(latest, airports)
     return group_summary(
         joined, ["country", "flight_month"], COUNT, mean_of="delay_mins", mean_name=MEAN_DELAY
     )
@@ -260,7 +266,8 @@ def delay_by_departure_hour(flights: DataFrame) -> DataFrame:
     return group_summary(latest, ["departure_hour"], COUNT, mean_of="delay_mins", mean_name=MEAN_DELAY)
 
 
-def _route_rows(flights: DataFrame) -> DataFrame:
+def route_rows(flights: DataFrame) -> DataFrame:
+    """Latest rows that name a flight and both airports of its route."""
     return latest_state(flights).where(
         F.col(KEY).isNotNull()
         & F.col("departure_airport").isNotNull()
@@ -270,7 +277,7 @@ def _route_rows(flights: DataFrame) -> DataFrame:
 
 def busiest_routes(flights: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` routes with the most latest flights, ranked."""
-    routes = _route_rows(flights).groupBy("departure_airport", "arrival_airport").agg(
+    routes = route_rows(flights).groupBy("departure_airport", "arrival_airport").agg(
         F.count(F.lit(1)).cast("bigint").alias("flights")
     )
     ranked = routes.orderBy(F.desc("flights"), "departure_airport", "arrival_airport").limit(top)
@@ -281,7 +288,7 @@ def busiest_routes(flights: DataFrame, top: int = 10) -> DataFrame:
 
 def top_delayed_routes(flights: DataFrame, top: int = 20, min_flights: int = 30) -> DataFrame:
     """The ``top`` routes with the worst exact mean delay among routes with enough flights."""
-    rows = _route_rows(flights).where(F.col("delay_mins").isNotNull())
+    rows = route_rows(flights).where(F.col("delay_mins").isNotNull())
     routes = (
         rows.groupBy("departure_airport", "arrival_airport")
         .agg(
@@ -319,10 +326,25 @@ ID_TOKENS = [
 ]
 
 
+def identifier_fields() -> list[tuple[str, Column, Column]]:
+    """Checked parts of the identifier: a name, the part, and the value that it must equal."""
+    return [
+        ("airline", F.col("id_airline_code"), F.col("airline_code")),
+        ("date", F.col("id_date_flight"), compact_date(scheduled_departure())),
+        ("departure", F.col("id_departure_airport"), F.col("departure_airport")),
+        ("arrival", F.col("id_arrival_airport"), F.col("arrival_airport")),
+    ]
+
+
+def with_identifier_check(rows: DataFrame) -> DataFrame:
+    """Rows with the five identifier tokens and the 0/1 agreement flag ``is_consistent``."""
+    pairs = [(part, value) for _, part, value in identifier_fields()]
+    return flag_consistency(split_key(rows, KEY, ID_TOKENS), pairs, "is_consistent")
+
+
 def identifier_consistency(flights: DataFrame) -> DataFrame:
     """Latest rows with the five identifier tokens and a 0/1 agreement flag."""
-    latest = latest_state(flights)
-    tokens = latest.select(
+    return with_identifier_check(latest_state(flights)).select(
         KEY,
         "airline_code",
         "departure_airport",
@@ -330,17 +352,9 @@ def identifier_consistency(flights: DataFrame) -> DataFrame:
         "local_departure",
         "created_at",
         "updated_at",
-        *[key_part(KEY, i + 1).alias(name) for i, name in enumerate(ID_TOKENS)],
-    )
-    flag = all_equal_flag(
-        [
-            (F.col("id_airline_code"), F.col("airline_code")),
-            (F.col("id_date_flight"), compact_date(scheduled_departure())),
-            (F.col("id_departure_airport"), F.col("departure_airport")),
-            (F.col("id_arrival_airport"), F.col("arrival_airport")),
-        ]
+        *ID_TOKENS,
+        "is_consistent",
     )
-    return tokens.withColumn("is_consistent", flag)
 
 
 def inconsistent_flights(flights: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from snaptrail.operators.profile import log_profile, rows_with_n_versions
 from snaptrail.plans import audit as au
 from snaptrail.plans import delivery as dv
 from snaptrail.plans import flights as fl
+from snaptrail.plans import gate
 from snaptrail.plans import ingest as ing
+from snaptrail.plans import trends as tr
 from snaptrail.plans.flights import compact_history as _compact
 from snaptrail.plans.flights import snapshot_validity_intervals as _intervals
 from snaptrail.sources import tables as tb
@@ -163,9 +165,55 @@ def overactive_flights(spark: SparkSession, folder: str) -> DataFrame:
     return fl.overactive_flights(tb.flights(spark, folder))
 
 
+# --------------------------------------------------------------- over time
+
+
+def delay_by_airline_season(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.delay_by_airline_season(tb.flights(spark, folder), tb.airlines(spark, folder))
+
+
+def season_delay_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.season_delay_effect(tb.flights(spark, folder), tb.airports(spark, folder))
+
+
+def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.route_delay_trend(tb.flights(spark, folder))
+
+
+def identifier_mismatch_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.identifier_mismatch_fields(tb.flights(spark, folder))
+
+
+def status_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.status_dwell_times(tb.flights(spark, folder))
+
+
+def late_snapshot_share_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.late_snapshot_share_by_airport(tb.flights(spark, folder))
+
+
+def delay_estimate_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.delay_estimate_accuracy(tb.flights(spark, folder))
+
+
+def daily_status_board(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.daily_status_board(tb.flights(spark, folder))
+
+
+def flight_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the log of changed values and return it."""
+    table = tr.flight_change_log(tb.flights(spark, folder))
+    return write_table(spark, f"{dataset_dir(spark, folder, 'history')}/flight_change_log", table)
+
+
 # ------------------------------------------------------------ quality checks
 
 
+def flight_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the published and the quarantined flights; returns each flight with its flags."""
+    return gate.flight_quality_gate(spark, dataset_dir(spark, folder, "gate"), tb.flights(spark, folder))
+
+
 def repeated_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
     return au.repeated_snapshot_rows(tb.flights(spark, folder))
 

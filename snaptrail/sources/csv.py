@@ -2,32 +2,79 @@
 
 For files that may be malformed, use :mod:`snaptrail.sources.feed`, which
 validates every line and quarantines rejects instead of failing.
+
+An empty field is NULL and a quoted empty field is empty text.  Text may hold
+commas, quotes (doubled), backslashes and line breaks.  Because of these a file
+can't be cut at any line break and is read by one task, so large tables should
+come as many files; :func:`write_csv_table` limits the rows of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snaptrail.sources.sinks import write_table
+
+# Spark's reader turns quoted empty fields into this text, so that they differ from NULL.
+_EMPTY = "\x01empty\x02"
+
+_FORMAT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+}
+
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header into ``schema``; any malformed record fails the read.
+    """Read CSV files into ``schema``; a header or value that does not fit it fails the read.
 
-    The header must name the schema's columns (``enforceSchema`` off).  Empty
-    fields are NULL and times use ``yyyy-MM-dd HH:mm:ss`` on the local clock.
+    The header must name the schema's columns in their order.  Values are
+    checked in the columns that a query reads; :func:`load_csv_tables` reads
+    and so checks all of them.  Times are
+    ``yyyy-MM-dd HH:mm:ss`` with an optional fraction of six digits, on the
+    local clock.
     """
-    return (
+    rows = (
         spark.read.schema(schema)
-        .option("header", "true")
+        .options(**_FORMAT)
+        .option("emptyValue", _EMPTY)
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
+        .option("columnPruning", "false")  # a pruned read would not count the fields
+        .option("maxCharsPerColumn", "-1")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
+def write_csv_table(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write ``df`` as CSV files with a header, in the format :func:`read_csv_table` reads."""
-    df.write.mode("errorifexists").option("header", "true").option(
-        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(path)
+    (
+        df.write.mode("errorifexists")
+        .options(**_FORMAT)
+        .option("emptyValue", '""')
+        .option("maxRecordsPerFile", str(rows_per_file))
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .csv(path)
+    )
+
+
+def load_csv_tables(
+    spark: SparkSession, folder: str, out: str, schemas: Mapping[str, T.StructType]
+) -> dict[str, DataFrame]:
+    """Load the CSV files in ``<folder>/<name>`` of each named schema into typed tables under ``out``."""
+    return {
+        name: write_table(spark, f"{out}/{name}", read_csv_table(spark, f"{folder}/{name}", schema))
+        for name, schema in schemas.items()
+    }

@@ -47,12 +47,16 @@ def start_ingest(
     quarantine_path: str,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Start ingesting a file stream into the accepted and quarantine append tables."""
+    """Start ingesting a stream of lines into the accepted and quarantine append tables.
+
+    ``files`` comes from :func:`status_file_stream`, or holds lines that already
+    have their ``line_id`` and ``line_no``, which are then kept.
+    """
     accepted = VersionedTable(spark, accepted_path)
     quarantine = VersionedTable(spark, quarantine_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch).persist()
+        lines = (number_lines(batch) if SPLIT in batch.columns else batch).persist()
         try:
             accepted.write(accepted_rows(lines), batch_id + 1)
             quarantine.write(quarantined_lines(lines), batch_id + 1)

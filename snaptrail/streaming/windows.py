@@ -37,8 +37,8 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Count rows per hour window of ``version`` and ``by``; rows up to ``lateness`` late still count.
 
-    Each batch's updated windows replace their earlier counts in a versioned
-    table keyed by the batch id.
+    Each batch appends the new counts of the windows it changed as one part of
+    the table at ``table_path``; :func:`hourly_counts` reads the current ones.
     """
     table = VersionedTable(spark, table_path)
     events = stream.where(F.col(version).isNotNull()).withColumn("__event", wall_clock_instant(version))
@@ -54,21 +54,16 @@ def start_hourly_counts(
         )
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        v = batch_id + 1
-        try:
-            previous = table.read(before=v)
-        except FileNotFoundError:
-            table.write(batch, v)
-            return
-        keep = previous.join(
-            batch.select(F.col("window_start").alias("__w"), F.col(by).alias("__b")),
-            (previous["window_start"] == F.col("__w")) & previous[by].eqNullSafe(F.col("__b")),
-            "left_anti",
-        )
-        table.write(keep.unionByName(batch), v)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch, batch_id + 1)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def hourly_counts(spark: SparkSession, table_path: str, by: str = "departure_airport") -> DataFrame:
+    """Current count of each window: the largest written, since counts only grow."""
+    parts = VersionedTable(spark, table_path).read_all()
+    return parts.groupBy("window_start", "window_end", by).agg(F.max("snapshots").alias("snapshots"))
