@@ -1,16 +1,21 @@
 """Choose the documents that resemble a target text, by importance resampling.
 
 Two generative models over hashed n-grams are fitted: one of the target, the
-documents labelled good, and one of the raw text, all labelled documents.  A document's log weight is
-the sum of the models' log ratios over its distinct n-grams, and the documents
-are sampled without replacement by Gumbel top-k: noise from the standard
-Gumbel distribution is added to each log weight and the k largest sums stay.
+documents labelled good, and one of the raw text, all labelled documents.  A
+document's log weight is the sum of the models' log ratios over its n-grams,
+and the documents are sampled without replacement by Gumbel top-k: noise from
+the standard Gumbel distribution is added to each log weight and the k largest
+sums stay.
 
 N-grams are those of words, of runs of punctuation and of two marks for the
 shape of text: a word in capitals and a word that repeats the one before.
-A ratio counts only where the number of documents with the n-gram differs
-clearly from what the raw text leads to expect, so the many rare words of
-ordinary text weigh nothing.
+All count as often as they occur, per word of text, so a text that repeats one
+word weighs as its repetitions do.  Words without a mark count too: a long
+text with few repetitions is not taken for one that consists of them.
+A ratio counts only where the occurrences differ clearly from what the raw
+text leads to expect, so the many rare words of ordinary text weigh nothing.
+Occurrences in one document depend on each other; the chance that a count
+differs is reckoned for whole documents.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaptrail.llm.rows import use_shared_checkpoints, with_results
-from snaptrail.llm.words import IS_WORD, find_words, mix, slices
+from snaptrail.llm.words import IS_WORD, find_words, slices
 
 CELL_BITS = 22
 # Labelled documents that the target model is fitted on at most, chosen by a hash of their ids.
@@ -40,7 +45,9 @@ SHARPNESS = 4.0
 CARE = 8.0
 _BINS = 4096
 
-_CAPITALS, _REPEATED = mix(np.array([11, 12], dtype=np.uint64))
+# Cells behind those of the hashed n-grams: words in capitals, words that repeat the one before, and all words.
+_CAPITALS, _REPEATED, _WORDS = range(1 << CELL_BITS, (1 << CELL_BITS) + 3)
+_CELLS = _WORDS + 1
 _IS_SIGN = ~IS_WORD
 _IS_SIGN[:33] = _IS_SIGN[127] = False
 
@@ -54,48 +61,56 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     shouted = (capital[words.end] - capital[words.start] == length) & (length > 1)
     again = np.zeros(len(words.hash), dtype=bool)
     again[1:] = (words.hash[1:] == words.hash[:-1]) & (words.text[1:] == words.text[:-1])
-    hashes = np.concatenate(
-        [words.hash, signs.hash, np.full(shouted.sum(), _CAPITALS), np.full(again.sum(), _REPEATED)]
-    )
-    owner = np.concatenate([words.text, signs.text, words.text[shouted], words.text[again]])
-    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64), owner
-
-
-def _once(cells: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct cells."""
-    pairs = np.unique((owner << CELL_BITS) | cells)
-    return pairs & ((1 << CELL_BITS) - 1), pairs >> CELL_BITS
+    hashed = np.concatenate([words.hash, signs.hash]) >> np.uint64(64 - CELL_BITS)
+    marks = [(_CAPITALS, words.text[shouted]), (_REPEATED, words.text[again]), (_WORDS, words.text)]
+    cells = np.concatenate([hashed.astype(np.int64), *[np.full(len(texts), mark) for mark, texts in marks]])
+    return cells, np.concatenate([words.text, signs.text, *[texts for _, texts in marks]])
 
 
 def ngram_counts(docs: DataFrame, text: str, good: str) -> DataFrame:
-    """Per n-gram cell, in how many documents it occurs, and in how many with a true ``good``."""
+    """Per n-gram cell, how often it occurs, and how often in documents with a true ``good``.
+
+    ``squares`` sums the squared occurrences of each document.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros((2, 1 << CELL_BITS), dtype=np.int32)
+        raw, target, squares = np.zeros((3, _CELLS))
         for batch in batches:
             chosen = np.array(batch.column(1).fill_null(False).to_pylist(), dtype=bool)
             for a, b, data, offsets in slices(batch.column(0)):
-                cells, owner = _once(*_ngrams(data, offsets))
-                np.add.at(raw, cells, 1)
-                np.add.at(target, cells[chosen[a:b][owner]], 1)
+                cells, owner = _ngrams(data, offsets)
+                pairs, n = np.unique(owner * _CELLS + cells, return_counts=True)
+                owner, cells = np.divmod(pairs, _CELLS)
+                n = n.astype(np.float64)
+                mine = chosen[a:b][owner]
+                np.add.at(raw, cells, n)
+                np.add.at(squares, cells, n * n)
+                np.add.at(target, cells[mine], n[mine])
         used = np.flatnonzero(raw)
         for a in range(0, len(used), 100_000):
             at = used[a : a + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(at.astype(np.int32)), pa.array(raw[at]), pa.array(target[at])], names=["cell", "raw", "target"]
-            )
+            columns = [pa.array(at.astype(np.int32)), pa.array(raw[at]), pa.array(squares[at]), pa.array(target[at])]
+            yield pa.RecordBatch.from_arrays(columns, names=["cell", "raw", "squares", "target"])
+
+    counted = docs.select(text, good).mapInArrow(count, "cell int, raw double, squares double, target double")
+    return counted.groupBy("cell").agg(*[F.sum(c).alias(c) for c in ("raw", "squares", "target")])
 
-    counted = docs.select(text, good).mapInArrow(count, "cell int, raw int, target int")
-    return counted.groupBy("cell").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
 
+def log_ratios(counts: DataFrame, sure: float = SURE) -> DataFrame:
+    """The cells whose rate in the target differs from the raw rate by more than chance, with the log ratio.
 
-def log_ratios(counts: DataFrame, n_raw: int, n_target: int, sure: float = SURE) -> DataFrame:
-    """The cells whose share of target documents differs from the raw share by more than chance, with the log ratio."""
-    share = n_target / max(n_raw, 1)
-    expected, spread = F.col("raw") * share, F.sqrt(F.col("raw") * share * (1 - share) + 0.25)
+    ``absent`` is the log ratio of a word without the mark, and 0 for other n-grams.
+    """
+    words = counts.where(F.col("cell") == _WORDS).first()
+    n_raw, n_target = (words["raw"], words["target"]) if words else (0.0, 0.0)
+    share = n_target / max(n_raw, 1.0)
+    expected, spread = F.col("raw") * share, F.sqrt(F.col("squares") * share * (1 - share) + 0.25)
     ratio = F.log((F.col("target") + 0.5) / (expected + 0.5))
+    absent = F.log((n_target - F.col("target") + 0.5) / (n_target - expected + 0.5))
     telling = (F.abs(F.col("target") - expected) > sure * spread) & (F.abs(ratio) > math.log(FACTOR))
-    return counts.where(telling).select("cell", ratio.alias("ratio"))
+    return counts.where(telling & (F.col("cell") != _WORDS)).select(
+        "cell", ratio.alias("ratio"), F.when(F.col("cell") >= _CAPITALS, absent).otherwise(0.0).alias("absent")
+    )
 
 
 def with_weights(docs: DataFrame, ratios: DataFrame, text: str = "text") -> DataFrame:
@@ -104,17 +119,16 @@ def with_weights(docs: DataFrame, ratios: DataFrame, text: str = "text") -> Data
     Texts without n-grams, NULL and empty ones included, weigh 0, like a text
     that resembles the target as much as the raw text does.
     """
-    table = np.zeros(1 << CELL_BITS, dtype=np.float32)
+    table = np.zeros(_CELLS, dtype=np.float32)
     for r in ratios.toLocalIterator():  # at most one row per cell
-        table[r["cell"]] = r["ratio"]
+        table[r["cell"]] = r["ratio"] - r["absent"]
+        table[_WORDS] += r["absent"]
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def weigh(texts: pa.Array) -> list[pa.Array]:
         out = np.zeros(len(texts))
         for a, b, data, offsets in slices(texts):
             cells, owner = _ngrams(data, offsets)
-            telling = shared.value[cells] != 0
-            cells, owner = _once(cells[telling], owner[telling])
             out[a:b] = np.bincount(owner, shared.value[cells], minlength=b - a)
         return [pa.array(out)]
 
@@ -193,8 +207,7 @@ def resample(
         .limit(LABELLED)
     )
     labelled = docs.select(doc_id, text).join(F.broadcast(chosen), F.col(doc_id) == F.col("__id"))
-    n_raw, n_target = labelled.agg(F.count(F.lit(1)), F.count_if("__good")).first()
-    ratios = log_ratios(ngram_counts(labelled, text, "__good"), n_raw, n_target).checkpoint()
+    ratios = log_ratios(ngram_counts(labelled, text, "__good").checkpoint())
     weighed = with_weights(docs, ratios, text)
     key = F.col("found.weight") * SHARPNESS + gumbel(F.col(f"row.`{doc_id}`"))
     scored = weighed.select(F.col(f"row.`{doc_id}`").alias("__doc"), "found.weight", key.alias("key"))
