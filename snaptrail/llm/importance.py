@@ -1,7 +1,7 @@
 """Choose the documents that resemble a target text, by importance resampling.
 
 Two generative models over hashed n-grams are fitted: one of the target, the
-documents labelled good, and one of the raw text, all labelled documents.  A
+documents labelled good, and one of the raw text, all documents.  A
 document's log weight is the sum of the models' log ratios over its n-grams,
 and the documents are sampled without replacement by Gumbel top-k: noise from
 the standard Gumbel distribution is added to each log weight and the k largest
@@ -14,6 +14,8 @@ word weighs as its repetitions do.  Words without a mark count too: a long
 text with few repetitions is not taken for one that consists of them.
 A ratio counts only where the occurrences differ clearly from what the raw
 text leads to expect, so the many rare words of ordinary text weigh nothing.
+Where the whole text shows no clear difference, the labelled documents alone
+may: among them, bad ones are told from good ones and not only from the mixture.
 Occurrences in one document depend on each other; the chance that a count
 differs is reckoned for whole documents.
 """
@@ -67,33 +69,39 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return cells, np.concatenate([words.text, signs.text, *[texts for _, texts in marks]])
 
 
+_COUNTS = ("raw", "raw_squares", "labelled", "labelled_squares", "target")
+
+
 def ngram_counts(docs: DataFrame, text: str, good: str) -> DataFrame:
-    """Per n-gram cell, how often it occurs, and how often in documents with a true ``good``.
+    """Per n-gram cell, how often it occurs in all documents, in labelled ones and in those with a true ``good``.
 
-    ``squares`` sums the squared occurrences of each document.
+    ``good`` is NULL for documents without a label.  The squares are sums of each document's squared occurrences.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target, squares = np.zeros((3, _CELLS))
+        totals = np.zeros((len(_COUNTS), _CELLS))
         for batch in batches:
-            chosen = np.array(batch.column(1).fill_null(False).to_pylist(), dtype=bool)
+            labelled = batch.column(1).is_valid().to_numpy(zero_copy_only=False)
+            chosen = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
             for a, b, data, offsets in slices(batch.column(0)):
                 cells, owner = _ngrams(data, offsets)
                 pairs, n = np.unique(owner * _CELLS + cells, return_counts=True)
                 owner, cells = np.divmod(pairs, _CELLS)
                 n = n.astype(np.float64)
-                mine = chosen[a:b][owner]
-                np.add.at(raw, cells, n)
-                np.add.at(squares, cells, n * n)
-                np.add.at(target, cells[mine], n[mine])
-        used = np.flatnonzero(raw)
+                known, target = labelled[a:b][owner], chosen[a:b][owner]
+                np.add.at(totals[0], cells, n)
+                np.add.at(totals[1], cells, n * n)
+                np.add.at(totals[2], cells[known], n[known])
+                np.add.at(totals[3], cells[known], n[known] ** 2)
+                np.add.at(totals[4], cells[target], n[target])
+        used = np.flatnonzero(totals[0])
         for a in range(0, len(used), 100_000):
             at = used[a : a + 100_000]
-            columns = [pa.array(at.astype(np.int32)), pa.array(raw[at]), pa.array(squares[at]), pa.array(target[at])]
-            yield pa.RecordBatch.from_arrays(columns, names=["cell", "raw", "squares", "target"])
+            columns = [pa.array(at.astype(np.int32)), *[pa.array(total[at]) for total in totals]]
+            yield pa.RecordBatch.from_arrays(columns, names=["cell", *_COUNTS])
 
-    counted = docs.select(text, good).mapInArrow(count, "cell int, raw double, squares double, target double")
-    return counted.groupBy("cell").agg(*[F.sum(c).alias(c) for c in ("raw", "squares", "target")])
+    counted = docs.select(text, good).mapInArrow(count, "cell int, " + ", ".join(f"{c} double" for c in _COUNTS))
+    return counted.groupBy("cell").agg(*[F.sum(c).alias(c) for c in _COUNTS])
 
 
 def log_ratios(counts: DataFrame, sure: float = SURE) -> DataFrame:
@@ -102,15 +110,20 @@ def log_ratios(counts: DataFrame, sure: float = SURE) -> DataFrame:
     ``absent`` is the log ratio of a word without the mark, and 0 for other n-grams.
     """
     words = counts.where(F.col("cell") == _WORDS).first()
-    n_raw, n_target = (words["raw"], words["target"]) if words else (0.0, 0.0)
-    share = n_target / max(n_raw, 1.0)
-    expected, spread = F.col("raw") * share, F.sqrt(F.col("squares") * share * (1 - share) + 0.25)
-    ratio = F.log((F.col("target") + 0.5) / (expected + 0.5))
-    absent = F.log((n_target - F.col("target") + 0.5) / (n_target - expected + 0.5))
-    telling = (F.abs(F.col("target") - expected) > sure * spread) & (F.abs(ratio) > math.log(FACTOR))
-    return counts.where(telling & (F.col("cell") != _WORDS)).select(
-        "cell", ratio.alias("ratio"), F.when(F.col("cell") >= _CAPITALS, absent).otherwise(0.0).alias("absent")
-    )
+    n_target, target = words["target"] if words else 0.0, F.col("target")
+
+    def against(kind: str) -> Column:
+        """Both log ratios against one kind of documents, or NULL if there is no clear difference."""
+        share = n_target / max(words[kind] if words else 0.0, 1.0)
+        expected, spread = F.col(kind) * share, F.sqrt(F.col(f"{kind}_squares") * share * (1 - share) + 0.25)
+        ratio = F.log((target + 0.5) / (expected + 0.5))
+        absent = F.log((n_target - target + 0.5) / (n_target - expected + 0.5))
+        telling = (F.abs(target - expected) > sure * spread) & (F.abs(ratio) > math.log(FACTOR))
+        absent = F.when(F.col("cell") >= _CAPITALS, absent).otherwise(0.0)
+        return F.when(telling, F.struct(ratio.alias("ratio"), absent.alias("absent")))
+
+    found = counts.where(F.col("cell") != _WORDS).select("cell", F.coalesce(against("raw"), against("labelled")).alias("log"))
+    return found.where("log is not null").select("cell", "log.*")
 
 
 def with_weights(docs: DataFrame, ratios: DataFrame, text: str = "text") -> DataFrame:
@@ -206,8 +219,8 @@ def resample(
         .orderBy(F.xxhash64("__id"))
         .limit(LABELLED)
     )
-    labelled = docs.select(doc_id, text).join(F.broadcast(chosen), F.col(doc_id) == F.col("__id"))
-    ratios = log_ratios(ngram_counts(labelled, text, "__good").checkpoint())
+    marked = docs.select(doc_id, text).join(F.broadcast(chosen), F.col(doc_id) == F.col("__id"), "left")
+    ratios = log_ratios(ngram_counts(marked, text, "__good").checkpoint())
     weighed = with_weights(docs, ratios, text)
     key = F.col("found.weight") * SHARPNESS + gumbel(F.col(f"row.`{doc_id}`"))
     scored = weighed.select(F.col(f"row.`{doc_id}`").alias("__doc"), "found.weight", key.alias("key"))
