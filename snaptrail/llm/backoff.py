@@ -5,13 +5,11 @@ the pair occurs at least ``SEEN`` times in the collection, and otherwise of
 ``DISCOUNT * count(word) / words``.  Since a pair's first occurrence is the
 document's own, pairs seen once don't count as known.
 
-The pair counts are partitioned by the pair's hash.  Every pair of the corpus
-is sent once to its partition, packed with those of other documents, together
-with what the document's score gains if the pair is known.  The partition
-counts its pairs, joins the counts to them and returns the gains, which are
-summed per document.  Word counts are held in a table of fixed size, in two
-cells for each word, of which the lower count is taken: rare words of a very
-large vocabulary may count somewhat too high.
+Words and pairs are counted exactly, in partitions by their hash.  Each slice of
+documents sends every distinct word and pair once, with its count in the
+slice, so frequent ones are as small as rare ones.  The partitions sum the
+counts and return the sums to the slice in the order in which it sent them.
+The slice's texts travel along and are scored once all sums are there.
 """
 
 from __future__ import annotations
@@ -25,122 +23,115 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptrail.llm.words import Words, find_words, ngram_hashes, slices
+from snaptrail.llm.words import IS_WORD, Words, find_words, mix, ngram_hashes, slices, text_bytes
 
 DISCOUNT = 0.4
 SEEN = 2
-CELL_BITS = 23
-# Pairs that one partition of the counts holds, about.
-PARTITION_PAIRS = 2_000_000
+# Words of text whose counts one partition holds, about.
+PARTITION_WORDS = 2_000_000
 
 
-def word_counts(docs: DataFrame, text: str) -> np.ndarray:
-    """How often each word cell occurs in the collection."""
+def count_words(docs: DataFrame, text: str) -> int:
+    """Number of words in the collection."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 << CELL_BITS, dtype=np.int32)
+        total = 0
         for batch in batches:
             for _, _, data, offsets in slices(batch.column(0)):
-                for cells in _cells(find_words(data, offsets)):
-                    np.add.at(total, cells, 1)
-        used = np.flatnonzero(total)
-        for a in range(0, len(used), 100_000):
-            at = used[a : a + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], names=["cell", "n"])
+                inside = IS_WORD[data]
+                begins = inside.copy()
+                begins[1:] &= ~inside[:-1]
+                edges = offsets[(offsets > 0) & (offsets < len(data))]
+                begins[edges] = inside[edges]
+                total += int(begins.sum())
+        yield pa.RecordBatch.from_arrays([pa.array([total])], names=["n"])
 
-    counted = docs.select(text).mapInArrow(count, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n"))
-    found = counted.toArrow()  # at most one row per cell
-    table = np.zeros(2 << CELL_BITS, dtype=np.int64)
-    table[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return table
+    return docs.select(text).mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
 
 
-def _cells(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The two cells of each word, one in each half of the table."""
-    first = words.hash >> np.uint64(64 - CELL_BITS)
-    second = (words.hash >> np.uint64(64 - 2 * CELL_BITS)) & np.uint64((1 << CELL_BITS) - 1)
-    return first.astype(np.int64), second.astype(np.int64) + (1 << CELL_BITS)
+def _distinct(words: Words, parts: int) -> tuple[np.ndarray, ...]:
+    """The slice's distinct words and pairs, ordered by partition.
+
+    Returns their hashes and counts, the edges of the partitions, the place of
+    each word, the place of each pair, and the positions of the pairs' second words.
+    """
+    follows = np.flatnonzero(words.text[1:] == words.text[:-1]) + 1
+    # Mixed once more, so that a pair never has the hash of a word by construction.
+    pairs = mix(ngram_hashes(words.hash, 2)[follows - 1] ^ np.uint64(1)) if len(follows) else np.zeros(0, np.uint64)
+    hashes, place, counts = np.unique(np.concatenate([words.hash, pairs]), return_inverse=True, return_counts=True)
+    part = (hashes >> np.uint64(20)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    moved = np.empty(len(order), dtype=np.int64)
+    moved[order] = np.arange(len(order))
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    place = moved[place]
+    return hashes[order], counts[order], edges, place[: len(words.hash)], place[len(words.hash) :], follows
 
 
-_DOCUMENTS = "doc_ids array<long>, base array<double>, words array<long>"
-_PAIRS = f"part long, slice long, hashes binary, owners binary, gains binary, {_DOCUMENTS}"
+_TEXTS = "doc_ids array<long>, texts array<string>"
+_SENT = f"part long, slice long, hashes binary, counts binary, {_TEXTS}"
+_RETURNED = f"part long, slice long, counts binary, {_TEXTS}"
 
 
-def _pairs(logs: np.ndarray, total: float, parts: int):
-    """Packed pairs by partition, and each slice's document ids with the scores they have if no pair is known."""
+def _sent(parts: int):
+    """Each slice's distinct words and pairs by partition, and its documents in a row of their own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = batch.column(0)
-            for a, b, data, offsets in slices(batch.column(1)):
-                words = find_words(data, offsets)
-                log = np.minimum(*[logs.value[c] for c in _cells(words)])
-                alone = log - total
-                follows = np.zeros(len(log), dtype=bool)
-                follows[1:] = words.text[1:] == words.text[:-1]
-                alone[follows] += math.log(DISCOUNT)
-                at = np.flatnonzero(follows)
-                hashes, owners = ngram_hashes(words.hash, 2)[at - 1], words.text[at].astype("<u4")
-                gains = (-log[at - 1] - alone[at]).astype("<f2")
-                # The high bits choose the partition, and 40 lower ones tell its pairs apart.
-                part = (hashes >> np.uint64(40)) % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                low = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-                rows: list[tuple] = []
-                for p in np.flatnonzero(np.diff(edges)).tolist():
-                    own = order[edges[p] : edges[p + 1]]
-                    rows.append((p, low[own].tobytes(), owners[own].tobytes(), gains[own].tobytes(), None, None, None))
-                base = np.bincount(words.text, alone, minlength=b - a).tolist()
-                size = np.bincount(words.text, minlength=b - a).tolist()
+            ids, texts = batch.columns
+            for a, b, data, offsets in slices(texts):
+                hashes, counts, edges, *_ = _distinct(find_words(data, offsets), parts)
+                hashes, counts = hashes.astype("<u8"), counts.astype("<u4")
                 slice_id = (task << 32) | number
-                rows.append((slice_id % parts, None, None, None, ids.slice(a, b - a).to_pylist(), base, size))
                 number += 1
-                columns = list(zip(*rows))
-                longs = pa.list_(pa.int64())
-                kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), longs, pa.list_(pa.float64()), longs]
-                arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-                arrays.insert(1, pa.array([slice_id] * len(rows), pa.int64()))
-                names = ["part", "slice", "hashes", "owners", "gains", "doc_ids", "base", "words"]
-                yield pa.RecordBatch.from_arrays(arrays, names=names)
+                filled = np.flatnonzero(np.diff(edges)).tolist()
+                ranges = [slice(edges[p], edges[p + 1]) for p in filled]
+                columns = [
+                    pa.array([*filled, slice_id % parts], pa.int64()),
+                    pa.array([slice_id] * (len(filled) + 1), pa.int64()),
+                    pa.array([*[hashes[r].tobytes() for r in ranges], None], pa.binary()),
+                    pa.array([*[counts[r].tobytes() for r in ranges], None], pa.binary()),
+                    pa.array([*[None] * len(filled), ids.slice(a, b - a).to_pylist()], pa.list_(pa.int64())),
+                    pa.array([*[None] * len(filled), texts.slice(a, b - a).to_pylist()], pa.list_(pa.string())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "slice", "hashes", "counts", "doc_ids", "texts"])
 
     return run
 
 
-def _known_gains(table: pa.Table) -> pa.Table:
-    """Count the pairs of one partition, and sum up the gains of the known ones for each slice's documents."""
-    packed = table["hashes"].to_pylist()
-    filled = [i for i, p in enumerate(packed) if p is not None]
-    low = np.frombuffer(b"".join(packed[i] for i in filled), np.uint8).reshape(-1, 5)
-    hashes = np.zeros((len(low), 8), dtype=np.uint8)
-    hashes[:, :5] = low
-    _, place, counts = np.unique(hashes.view("<u8").ravel(), return_inverse=True, return_counts=True)
-    count = counts[place]
-    owners, gains, at = table["owners"].to_pylist(), table["gains"].to_pylist(), 0
-    for i in filled:
-        owner, gain = np.frombuffer(owners[i], "<u4"), np.frombuffer(gains[i], "<f2").astype(np.float64)
-        n = count[at : at + len(owner)]
-        at += len(owner)
-        known = n >= SEEN
-        who, where = np.unique(owner[known], return_inverse=True)
-        owners[i] = who.astype("<u4").tobytes()
-        gains[i] = np.bincount(where, gain[known] + np.log(n[known]), minlength=len(who)).astype("<f8").tobytes()
-    summed = {"slice": table["slice"], "owners": pa.array(owners, pa.binary()), "gains": pa.array(gains, pa.binary())}
-    return pa.table(summed | {c: table[c] for c in ("doc_ids", "base", "words")})
-
-
-def _scores(table: pa.Table) -> pa.Table:
-    """Add up what the partitions found for the documents of one slice."""
-    whole = table.filter(table["doc_ids"].is_valid()).to_pylist()[0]
-    score = np.array(whole["base"], dtype=np.float64)
-    for owners, gains in zip(table["owners"].to_pylist(), table["gains"].to_pylist()):
-        if owners:
-            score[np.frombuffer(owners, "<u4")] += np.frombuffer(gains, "<f8")
-    return pa.table(
-        [pa.array(whole["doc_ids"], pa.int64()), pa.array(whole["words"], pa.int64()), pa.array(score)],
-        names=["doc_id", "n_words", "log_score"],
-    )
+def _summed(table: pa.Table) -> pa.Table:
+    """Replace each slice's own counts by those of all slices, for one partition's words and pairs."""
+    hashes = np.frombuffer(b"".join(x for x in table["hashes"].to_pylist() if x), "<u8")
+    own = table["counts"].to_pylist()
+    counts = np.frombuffer(b"".join(x for x in own if x), "<u4")
+    _, place = np.unique(hashes, return_inverse=True)
+    total = np.bincount(place, counts)[place].astype("<i8") if len(place) else np.zeros(0, "<i8")
+    edges = np.cumsum([0, *[len(x) // 4 if x else 0 for x in own]])
+    back = [total[a:b].tobytes() if x else None for x, a, b in zip(own, edges, edges[1:])]
+    kept = {c: table[c] for c in ("doc_ids", "texts")}
+    return pa.table({"part": table["part"], "slice": table["slice"], "counts": pa.array(back, pa.binary())} | kept)
+
+
+def _scores(parts: int, total: int):
+    """Score the documents of one slice by the counts that the partitions returned."""
+
+    def score(table: pa.Table) -> pa.Table:
+        whole = table.filter(table["doc_ids"].is_valid())
+        ids, texts = (whole[c].combine_chunks().flatten() for c in ("doc_ids", "texts"))
+        words = find_words(*text_bytes(texts))
+        _, _, _, word, pair, follows = _distinct(words, parts)
+        returned = sorted((p, x) for p, x in zip(table["part"].to_pylist(), table["counts"].to_pylist()) if x)
+        count = np.frombuffer(b"".join(x for _, x in returned), "<i8")
+        log = np.log(np.maximum(count, 1))
+        scores = log[word] - math.log(max(total, 1))
+        known = count[pair] >= SEEN
+        scores[follows] = np.where(known, log[pair] - log[word[follows - 1]], scores[follows] + math.log(DISCOUNT))
+        size = np.bincount(words.text, minlength=len(ids))
+        summed = np.bincount(words.text, scores, minlength=len(ids)).astype(np.float64)
+        return pa.table([ids, pa.array(size, pa.int64()), pa.array(summed)], names=["doc_id", "n_words", "log_score"])
+
+    return score
 
 
 def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,11 +143,8 @@ def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Repeated rows are scored one by one and count in the model like others.
     """
     plain = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    counts = word_counts(plain, "text")
-    total = int(counts.sum()) // 2
-    parts = max(1, math.ceil(total / PARTITION_PAIRS))
-    logs = docs.sparkSession.sparkContext.broadcast(np.log(np.maximum(counts, 1)).astype(np.float32))
-    pairs = plain.mapInArrow(_pairs(logs, math.log(max(total, 1)), parts), _PAIRS)
-    gains = pairs.groupBy("part").applyInArrow(_known_gains, f"slice long, owners binary, gains binary, {_DOCUMENTS}")
-    scores = gains.groupBy("slice").applyInArrow(_scores, "doc_id long, n_words long, log_score double")
+    total = count_words(plain, "text")
+    parts = max(1, math.ceil(total / PARTITION_WORDS))
+    summed = plain.mapInArrow(_sent(parts), _SENT).groupBy("part").applyInArrow(_summed, _RETURNED)
+    scores = summed.groupBy("slice").applyInArrow(_scores(parts, total), "doc_id long, n_words long, log_score double")
     return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
