@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptrail.llm.words import IS_WORD, Words, find_words, mix, ngram_hashes, slices, text_bytes
+from snaptrail.llm.words import IS_WORD, Words, find_words, mix, ngram_hashes, slices
 
 DISCOUNT = 0.4
 SEEN = 2
@@ -68,7 +68,21 @@ def _distinct(words: Words, parts: int) -> tuple[np.ndarray, ...]:
     return hashes[order], counts[order], edges, place[: len(words.hash)], place[len(words.hash) :], follows
 
 
-_TEXTS = "doc_ids array<long>, texts array<string>"
+def _packed(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of 64-bit values, all first bytes first, which compresses small numbers well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(data: bytes, width: int) -> np.ndarray:
+    """The values that :func:`_packed` wrote."""
+    out = np.zeros((len(data) // width, 8), dtype=np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return out.view("<u8").ravel()
+
+
+# Bytes of a hash that tell apart the words and pairs of one partition.
+HASH_BYTES = 6
+_TEXTS = "doc_ids array<long>, offsets array<long>, texts binary"
 _SENT = f"part long, slice long, hashes binary, counts binary, {_TEXTS}"
 _RETURNED = f"part long, slice long, counts binary, {_TEXTS}"
 
@@ -82,7 +96,6 @@ def _sent(parts: int):
             ids, texts = batch.columns
             for a, b, data, offsets in slices(texts):
                 hashes, counts, edges, *_ = _distinct(find_words(data, offsets), parts)
-                hashes, counts = hashes.astype("<u8"), counts.astype("<u4")
                 slice_id = (task << 32) | number
                 number += 1
                 filled = np.flatnonzero(np.diff(edges)).tolist()
@@ -90,26 +103,28 @@ def _sent(parts: int):
                 columns = [
                     pa.array([*filled, slice_id % parts], pa.int64()),
                     pa.array([slice_id] * (len(filled) + 1), pa.int64()),
-                    pa.array([*[hashes[r].tobytes() for r in ranges], None], pa.binary()),
-                    pa.array([*[counts[r].tobytes() for r in ranges], None], pa.binary()),
+                    pa.array([*[_packed(hashes[r], HASH_BYTES) for r in ranges], None], pa.binary()),
+                    pa.array([*[_packed(counts[r], 8) for r in ranges], None], pa.binary()),
                     pa.array([*[None] * len(filled), ids.slice(a, b - a).to_pylist()], pa.list_(pa.int64())),
-                    pa.array([*[None] * len(filled), texts.slice(a, b - a).to_pylist()], pa.list_(pa.string())),
+                    pa.array([*[None] * len(filled), offsets.tolist()], pa.list_(pa.int64())),
+                    pa.array([*[None] * len(filled), pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["part", "slice", "hashes", "counts", "doc_ids", "texts"])
+                names = ["part", "slice", "hashes", "counts", "doc_ids", "offsets", "texts"]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
 
 
 def _summed(table: pa.Table) -> pa.Table:
     """Replace each slice's own counts by those of all slices, for one partition's words and pairs."""
-    hashes = np.frombuffer(b"".join(x for x in table["hashes"].to_pylist() if x), "<u8")
-    own = table["counts"].to_pylist()
-    counts = np.frombuffer(b"".join(x for x in own if x), "<u4")
+    none = np.zeros(0, np.uint64)
+    own = [_unpacked(x, 8) if x else none for x in table["counts"].to_pylist()]
+    hashes = np.concatenate([_unpacked(x, HASH_BYTES) if x else none for x in table["hashes"].to_pylist()])
     _, place = np.unique(hashes, return_inverse=True)
-    total = np.bincount(place, counts)[place].astype("<i8") if len(place) else np.zeros(0, "<i8")
-    edges = np.cumsum([0, *[len(x) // 4 if x else 0 for x in own]])
-    back = [total[a:b].tobytes() if x else None for x, a, b in zip(own, edges, edges[1:])]
-    kept = {c: table[c] for c in ("doc_ids", "texts")}
+    total = np.bincount(place, np.concatenate(own))[place].astype(np.uint64) if len(place) else none
+    edges = np.cumsum([0, *map(len, own)])
+    back = [_packed(total[a:b], 8) if b > a else None for a, b in zip(edges, edges[1:])]
+    kept = {c: table[c] for c in ("doc_ids", "offsets", "texts")}
     return pa.table({"part": table["part"], "slice": table["slice"], "counts": pa.array(back, pa.binary())} | kept)
 
 
@@ -118,11 +133,13 @@ def _scores(parts: int, total: int):
 
     def score(table: pa.Table) -> pa.Table:
         whole = table.filter(table["doc_ids"].is_valid())
-        ids, texts = (whole[c].combine_chunks().flatten() for c in ("doc_ids", "texts"))
-        words = find_words(*text_bytes(texts))
+        ids, offsets = (whole[c].combine_chunks().flatten() for c in ("doc_ids", "offsets"))
+        offsets = offsets.to_numpy()
+        data = pa.decompress(whole["texts"][0].as_py(), int(offsets[-1]), "zstd", asbytes=True) if offsets[-1] else b""
+        words = find_words(np.frombuffer(data, np.uint8), offsets)
         _, _, _, word, pair, follows = _distinct(words, parts)
         returned = sorted((p, x) for p, x in zip(table["part"].to_pylist(), table["counts"].to_pylist()) if x)
-        count = np.frombuffer(b"".join(x for _, x in returned), "<i8")
+        count = np.concatenate([np.zeros(0, np.uint64), *[_unpacked(x, 8) for _, x in returned]])
         log = np.log(np.maximum(count, 1))
         scores = log[word] - math.log(max(total, 1))
         known = count[pair] >= SEEN
