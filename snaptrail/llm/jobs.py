@@ -15,6 +15,7 @@ from snaptrail.llm.language import identify
 from snaptrail.llm.near_duplicates import near_duplicates
 from snaptrail.llm.packing import pack_tokens
 from snaptrail.llm.page_difference import main_texts
+from snaptrail.llm.phrases import mine_phrases, ranked
 from snaptrail.llm.trie_bpe import encode_texts
 from snaptrail.llm.url_rules import ALLOW, BLOCK, judge_urls
 from snaptrail.sources.tables import table_path
@@ -133,3 +134,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, the article's text without the site's frame."""
     found = main_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+# Phrases listed for each language.
+LISTED = 2000
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest phrases of two and three words."""
+    return ranked(mine_phrases(_table(spark, folder, "documents")), LISTED)
