@@ -16,6 +16,7 @@ from snaptrail.llm.near_duplicates import near_duplicates
 from snaptrail.llm.packing import pack_tokens
 from snaptrail.llm.page_difference import main_texts
 from snaptrail.llm.phrases import mine_phrases, ranked
+from snaptrail.llm.sequential_links import link_documents
 from snaptrail.llm.trie_bpe import encode_texts
 from snaptrail.llm.url_rules import ALLOW, BLOCK, judge_urls
 from snaptrail.sources.tables import table_path
@@ -143,3 +144,8 @@ LISTED = 2000
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's strongest phrases of two and three words."""
     return ranked(mine_phrases(_table(spark, folder, "documents")), LISTED)
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the component of near-duplicates by four-word shingles that it belongs to, and whether it stays."""
+    return link_documents(_table(spark, folder, "documents"))

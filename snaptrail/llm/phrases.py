@@ -2,9 +2,9 @@
 
 The documents are dealt into shards, which are scanned in turn, again and
 again.  Single words are counted from the start.  A longer phrase is activated
-at the end of the scan in which both its subphrases (without the last and
-without the first word) have reached the least frequency, and is then counted
-for exactly one cycle of shards.  So all lengths are counted interleaved, and
+at the end of the scan by which both its subphrases (without the last and
+without the first word) have been found often enough, and is then counted for
+exactly one cycle of shards.  So all lengths are counted interleaved, and
 most phrases are never counted at all.
 
 What a scan must know about the subphrases is in which scan each reached the
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +36,8 @@ INSIDE_PERCENT = 50
 SHARDS = 2
 
 CELL_BITS = 24
+# Parts that documents are dealt into; each shard consists of several.
+_PARTS = 16
 _NOT_YET = 255
 _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -144,17 +145,17 @@ def _frequent(docs: DataFrame, out: str, most: int, least: int, shards: int) ->
     spark = docs.sparkSession
     reached = [np.full(1 << CELL_BITS, _NOT_YET, dtype=np.uint8) for _ in range(most - 1)]
     scan, last = 0, shards - 1
+    enough = (F.col("n") >= least) | (F.col("size") == 0)
     while scan <= last:
         shared = spark.sparkContext.broadcast(reached)
-        shard = docs.where(F.col("shard") == scan % shards).select("text", "lang_key")
+        shard = docs.where(F.col("part") % shards == scan % shards).select("text", "lang_key")
         counts = shard.mapInArrow(_count(shared, scan, shards, most), _COUNTS)
+        ending = F.col("since") == scan - shards
+        if scan:  # phrases whose cycle ends with this scan are summed up with their earlier counts
+            counts = counts.unionByName(spark.read.parquet(f"{out}/counts").where(ending).drop("scan"))
         counts = counts.groupBy("size", "since", "key").agg(F.sum("n").alias("n"))
-        counts.write.parquet(f"{out}/counts/scan={scan}")
-        # Phrases whose cycle ended before this scan are settled and not summed up again.
-        parts = spark.read.parquet(f"{out}/counts").where(F.col("since") >= scan - shards)
-        enough = parts.groupBy("size", "since", "key").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
-        enough.write.parquet(f"{out}/frequent/scan={scan}")
-        found = spark.read.parquet(f"{out}/frequent/scan={scan}")
+        counts.where(~ending | enough).write.parquet(f"{out}/counts/scan={scan}")
+        found = spark.read.parquet(f"{out}/counts/scan={scan}").where(enough)
         for size in range(1, most):
             new = _set_cells(found.where(F.col("size") == size)) & (reached[size - 1] == _NOT_YET)
             if new.any():
@@ -162,19 +163,23 @@ def _frequent(docs: DataFrame, out: str, most: int, least: int, shards: int) ->
                 last = max(last, scan + shards)
         shared.unpersist()
         scan += 1
-    return spark.read.parquet(f"{out}/frequent").where(F.col("scan") == F.col("since") + shards).select("size", "key", "n")
+    return spark.read.parquet(f"{out}/counts").where(F.col("scan") == F.col("since") + shards).select("size", "key", "n")
 
 
-def _spelled(docs: DataFrame, candidates: DataFrame, out: str, most: int, shards: int) -> DataFrame:
-    """The candidates with their text and subphrases.  Each shard is searched only for those not found before."""
+def _spelled(docs: DataFrame, candidates: DataFrame, out: str, most: int) -> DataFrame:
+    """The candidates with their text and subphrases.
+
+    Most are found in a small part of the documents; only those that are not are searched for in larger ones.
+    """
     spark, missing = docs.sparkSession, candidates
-    for k in range(shards):
+    for low, high in ((0, 1), (1, 4), (4, _PARTS)):
         shared = spark.sparkContext.broadcast(_set_cells(missing))
-        texts = docs.where(F.col("shard") == k).select("text", "lang_key").mapInArrow(_spell(shared, most), _SPELLED)
-        texts.distinct().join(missing.select("key", "n"), "key").write.parquet(f"{out}/spelled/shard={k}")
+        texts = docs.where((F.col("part") >= low) & (F.col("part") < high)).select("text", "lang_key")
+        found = texts.mapInArrow(_spell(shared, most), _SPELLED).distinct().join(missing.select("key", "n"), "key")
+        found.write.parquet(f"{out}/spelled/part={low}")
         shared.unpersist()
-        missing = missing.join(spark.read.parquet(f"{out}/spelled").select("key"), "key", "left_anti")
-    return spark.read.parquet(f"{out}/spelled").drop("shard")
+        missing = missing.join(spark.read.parquet(f"{out}/spelled/part={low}").select("key"), "key", "left_anti")
+    return spark.read.parquet(f"{out}/spelled").drop("part")
 
 
 def association(a: Column, left: Column, right: Column) -> Column:
@@ -211,10 +216,10 @@ def mine_phrases(
         F.col(text).alias("text"),
         named.alias("lang"),
         F.xxhash64(named).alias("lang_key"),
-        F.pmod(F.xxhash64(F.length(text), F.substring(text, 1, 64)), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64(F.length(text), F.substring(text, 1, 64)), F.lit(_PARTS)).alias("part"),
     )
     frequent = _frequent(sharded, out, most_words, least, shards)
-    spelled = _spelled(sharded, frequent.where("size >= 2"), out, most_words, shards)
+    spelled = _spelled(sharded, frequent.where("size >= 2"), out, most_words)
 
     counts = frequent.where("size >= 1").select("key", "n")
     halves = spelled.select("key", F.posexplode(F.expr("transform(sequence(1, size - 1), k -> struct(cuts[2 * k - 2] as lk, cuts[2 * k - 1] as rk))")))
