@@ -2,18 +2,18 @@
 
 1. Documents with equal sets of shingles become one node, so copies cost nothing further.
 2. The MinHash signature of each node is cut into bands.  Nodes that agree in a
-   band share a bucket and are candidates.
+   band share a bucket and are candidates; a pair is looked at in its first common band only.
 3. Candidates compare their signatures batch by batch.  After each batch a pair
    goes if the posterior probability that it reaches the threshold, given the
    hashes that agreed so far, is below the chosen miss probability.
-4. Survivors are verified on their whole sets of shingles.  First only each
-   node's best candidates are; they join nearly all that belongs together.
-   Then all survivors between different components follow, so no pair within a
-   component is verified in vain and none between components is left out.
-
-Large buckets are cut into blocks.  In the first pass nodes meet within their
-block.  In the second the bucket's largest component stays dealt over the
-blocks, and the nodes outside it visit every block.
+4. Survivors are verified on their whole sets of shingles, the most similar
+   first, unless earlier links of the bucket already join them.  So a bucket
+   gives at most one link for each of its nodes.
+
+A bucket of more than ``BLOCK`` nodes is cut into blocks.  At first nodes meet
+within their block, which joins most that belong together.  Then the bucket's
+largest component stays dealt over the blocks, and the nodes outside it visit
+every block.
 """
 
 from __future__ import annotations
@@ -39,8 +39,6 @@ BANDS, ROWS = 24, 6
 # Hashes compared at once, and the posterior probability of a true link below which a pair is given up.
 BATCH = 24
 MISS = 0.001
-# Candidates of a node that are verified first.
-FIRST = 3
 BLOCK = 2048
 
 _HASHES = BANDS * ROWS
@@ -121,56 +119,53 @@ def _compare(sign: np.ndarray, group: np.ndarray, least: list[int]) -> tuple[np.
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _best(i: np.ndarray, j: np.ndarray, n: np.ndarray, most: int) -> np.ndarray:
-    """Which pairs are among the ``most`` best ones of either row."""
-    row, pair = np.concatenate([i, j]), np.tile(np.arange(len(i)), 2)
-    order = np.lexsort((pair, -np.tile(n, 2), row))
-    row = row[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    return np.unique(pair[order][rank < most])
-
-
-def _candidates(least: list[int], most: int | None):
-    """Surviving pairs within the blocks of rows ``(bucket, block, node, component, sign)`` in sorted order."""
-
-    def pairs(rows: list[tuple]) -> pa.RecordBatch:
-        node, component = [r[2] for r in rows], [r[3] for r in rows]
-        numbers = {c: k for k, c in enumerate(dict.fromkeys(component))}
-        sign = np.frombuffer(b"".join([r[4] for r in rows]), dtype="<u2").reshape(len(rows), _HASHES)
-        i, j, n = _compare(sign, np.array([numbers[c] for c in component]), least)
-        if most is not None:
-            chosen = _best(i, j, n, most)
-            i, j, n = i[chosen], j[chosen], n[chosen]
-        names = pa.array(node, pa.binary())
-        return pa.RecordBatch.from_arrays([names.take(pa.array(i)), names.take(pa.array(j)), pa.array(n)], names=["a", "b", "n"])
+def _links(least: list[int], percent: int):
+    """Links that join the nodes of each block; rows ``(band, bucket, block, node, component, sign, text)`` come sorted."""
+
+    def links(rows: list[tuple]) -> tuple[list[bytes], list[bytes]]:
+        numbers = {c: k for k, c in enumerate(dict.fromkeys(r[4] for r in rows))}
+        group = np.array([numbers[r[4]] for r in rows])
+        sign = np.frombuffer(b"".join([r[5] for r in rows]), dtype="<u2").reshape(len(rows), _HASHES)
+        i, j, n = _compare(sign, group, least)
+        common = (sign[i] == sign[j]).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+        order = np.argsort(-n, kind="stable")
+        order = order[common[order] == rows[0][0]]
+        i, j = i[order], j[order]
+        needed = np.union1d(i, j)
+        texts = pa.array([rows[k][6] for k in needed.tolist()], pa.large_string())
+        sets = dict(zip(needed.tolist(), (h[x:y] for h, f in _sets(texts) for x, y in zip(f[:-1], f[1:]))))
+        up, out = list(range(len(numbers))), ([], [])
+
+        def root(x: int) -> int:
+            while up[x] != x:
+                up[x] = x = up[up[x]]
+            return x
+
+        for x, y in zip(i.tolist(), j.tolist()):
+            a, b = root(group[x]), root(group[y])
+            if a != b:
+                both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                if 100 * both >= percent * (len(sets[x]) + len(sets[y]) - both):
+                    up[a] = b
+                    out[0].append(rows[x][3])
+                    out[1].append(rows[y][3])
+        return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if held and held[-1][:2] != row[:2]:
-                    if len(held) > 1:
-                        yield pairs(held)
-                    held = []
-                held.append(row)
-        if len(held) > 1:
-            yield pairs(held)
-
-    return run
 
+        def done() -> Iterator[pa.RecordBatch]:
+            if len(held) > 1:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in links(held)], names=["a", "b"])
 
-def _verify(percent: int):
-    """The pairs ``(a, b, text_a, text_b)`` whose whole sets reach the threshold."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part, linked = batch.slice(at, 1000), []
-                sides = [[h[x:y] for h, f in _sets(part.column(k)) for x, y in zip(f[:-1], f[1:])] for k in (2, 3)]
-                for x, y in zip(*sides):
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(100 * common >= percent * (len(x) + len(y) - common))
-                yield part.select(["a", "b"]).filter(pa.array(linked))
+            for at in range(0, batch.num_rows, 500):
+                for row in zip(*[c.to_pylist() for c in batch.slice(at, 500).columns]):
+                    if held and held[-1][:3] != row[:3]:
+                        yield from done()
+                        held = []
+                    held.append(row)
+        yield from done()
 
     return run
 
@@ -201,41 +196,36 @@ def link_documents(
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark", "sign")).alias("first")
     nodes = stored(sketches.where("node is not null").groupBy("node").agg(first).select("node", "first.*"), "nodes")
 
-    band = [F.xxhash64(F.lit(k), F.substring("sign", 1 + 2 * ROWS * k, 2 * ROWS)) for k in range(BANDS)]
-    banded = nodes.select("node", F.explode(F.array(*band)).alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stored(banded.join(sizes, "bucket"), "shared")
+    band = [F.xxhash64(F.substring("sign", 1 + 2 * ROWS * k, 2 * ROWS)) for k in range(BANDS)]
+    banded = nodes.select("node", F.posexplode(F.array(*band)).alias("band", "bucket"))
+    sizes = banded.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = stored(banded.join(sizes, ["band", "bucket"]), "shared")
     members = shared.select("node").distinct().join(nodes, "node")
     source = plain.join(members.select("node", "doc_id", "mark"), ["mark"]).where(plain["doc_id"].eqNullSafe(members["doc_id"]))
-    texts = stored(source.select("node", "text").dropDuplicates(["node"]), "texts")
-
-    least, keys = least_matches(percent / 100, miss), ["bucket", "block"]
-
-    def verified(rows: DataFrame, most: int | None, name: str) -> DataFrame:
-        signed = rows.join(nodes.select("node", "sign"), "node").select(*keys, "node", "component", "sign")
-        blocks = signed.repartition(*keys).sortWithinPartitions(*keys, "node")
-        pairs = blocks.mapInArrow(_candidates(least, most), "a binary, b binary, n long").distinct()
-        if most is not None:
-            both = pairs.union(pairs.select("b", "a", "n")).groupBy("a").agg(F.sort_array(F.collect_list(F.struct("n", "b")), False).alias("best"))
-            pairs = both.select("a", F.explode(F.slice("best", 1, most)).alias("other")).select(F.least("a", "other.b").alias("a"), F.greatest("a", "other.b").alias("b")).distinct()
-        sides = [texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in ("a", "b")]
-        paired = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
-        return stored(paired.mapInArrow(_verify(percent), "a binary, b binary"), name)
-
-    own_block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
-    links = verified(shared.select("bucket", own_block.alias("block"), "node", F.col("node").alias("component")), FIRST, "best")
-
-    joined = stored(connected_components(links), "joined")
-    placed = shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    apart = placed.join(largest.where("parts > 1"), "bucket")
-    visits = F.when(F.col("component") == F.col("main.component"), F.array(own_block)).otherwise(
-        F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / BLOCK) - 1)
-    )
-    rest = verified(apart.select("bucket", F.explode(visits).alias("block"), "node", "component"), None, "rest")
-
-    classes = connected_components(links.union(rest))
+    held = stored(source.select("node", "text").dropDuplicates(["node"]).join(nodes.select("node", "sign"), "node"), "held")
+
+    least, keys = least_matches(percent / 100, miss), ["band", "bucket", "block"]
+
+    def verified(rows: DataFrame, name: str) -> DataFrame:
+        blocks = rows.join(held, "node").select(*keys, "node", "component", "sign", "text")
+        blocks = blocks.repartition(*keys).sortWithinPartitions(*keys, "node")
+        return stored(blocks.mapInArrow(_links(least, percent), "a binary, b binary"), name)
+
+    blocks = F.ceil(F.col("size") / BLOCK)
+    own_block = F.pmod(F.xxhash64("node"), blocks)
+    links = verified(shared.select("band", "bucket", own_block.alias("block"), "node", F.col("node").alias("component")), "links")
+    classes = connected_components(links)
+    large = shared.where(F.col("size") > BLOCK)
+    if not large.isEmpty():
+        placed = large.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        parts = placed.groupBy("band", "bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+        main = parts.groupBy("band", "bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        visits = F.when(F.col("component") == F.col("main.component"), F.array(own_block)).otherwise(
+            F.sequence(F.lit(0).cast("long"), blocks - 1)
+        )
+        apart = placed.join(main.where("parts > 1"), ["band", "bucket"])
+        rest = verified(apart.select("band", "bucket", F.explode(visits).alias("block"), "node", "component"), "rest")
+        classes = connected_components(links.union(rest))
     labelled = nodes.join(classes, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = labelled.join(smallest, "component").select("node", "component_id")
