@@ -47,6 +47,8 @@ def test_a_fitting_file_loads(spark):
     "text",
     [
         "code,m,at\nA,1,2024-01-01 10:00:00\n",
+        "CODE,n,at\nA,1,2024-01-01 10:00:00\n",
+        'code,n,at\n"A,1,2024-01-01 10:00:00\n',
         "n,code,at\n1,A,2024-01-01 10:00:00\n",
         "code,n\nA,1\n",
         "code,n,at,more\nA,1,2024-01-01 10:00:00,x\n",
@@ -60,3 +62,19 @@ def test_a_file_that_does_not_fit_fails(spark, text):
     folder, name = os.path.split(_file(text))
     with pytest.raises(Exception):
         load_csv_tables(spark, folder, tempfile.mkdtemp(prefix="snaptrail-csv-"), {name: SMALL})
+
+
+def test_one_file_is_read_by_many_tasks(spark):
+    """Quoted text with line breaks lies across the borders of splits, and fills some of them."""
+    texts = [*ODD_TEXTS, "many\n" * 400, 'a "quoted"\n\n,line'] * 20
+    rows = [snapshot(unique_identifier=f"K{i}", airline_code=text, delay_mins=i) for i, text in enumerate(texts)]
+    folder = tempfile.mkdtemp(prefix="snaptrail-csv-")
+    write_csv_table(snapshots(spark, rows).coalesce(1), f"{folder}/log")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        loaded = read_csv_table(spark, f"{folder}/log", SNAPSHOT_SCHEMA)
+        assert spark.read.text(f"{folder}/log").rdd.getNumPartitions() > 20
+        assert as_multiset(loaded.collect()) == as_multiset(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
