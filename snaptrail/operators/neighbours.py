@@ -7,9 +7,10 @@ take the plain window.  Rows of the larger, "hot", keys are
 
 1. collapsed to distinct rows carrying their number of copies, since copies
    are adjacent in history order and cannot be split apart;
-2. cut into pieces of consecutive history by their version time, about
-   ``rows_per_piece`` rows each, computed from the key's first and last
-   version so the cut is a pure function of the row;
+2. sorted by key and history order over many tasks, which cuts them into pieces
+   of consecutive history of about ``rows_per_piece`` rows each, however the
+   versions are spread over time; the piece numbers are stored with the rows,
+   so that a task that is run again finds the same pieces;
 3. windowed per (key, piece), after which the first and last row of each
    piece are completed from the neighbouring piece through a small table of
    piece edges.
@@ -17,7 +18,8 @@ take the plain window.  Rows of the larger, "hot", keys are
 The result has one row per input row for ordinary keys and one row per
 distinct row for hot keys, with ``__copies`` telling how many input rows it
 stands for.  All of it is expressed with DataFrame operators; the only actions
-are one grouped count of the keys, which also sizes the broadcasts.
+are one grouped count of the keys, which also sizes the broadcasts, and the
+checkpoint of the hot rows, if there are any.
 """
 
 from __future__ import annotations
@@ -29,7 +31,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.order import history_order, order_key, tiebreak_columns
-from snaptrail.functions.timeparts import epoch_micros
 
 HOT_KEY_ROWS_CONF = "snaptrail.skew.hotKeyRows"
 ROWS_PER_PIECE_CONF = "snaptrail.skew.rowsPerPiece"
@@ -37,6 +38,7 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_ROWS_PER_PIECE = 500_000
 # Tables of hot keys or piece edges up to this many rows are broadcast.
 EDGE_BROADCAST_ROWS = 1_000_000
+PIECES_PER_PARTITION = 4
 
 COPIES = "__copies"
 PIECE = "__piece"
@@ -78,52 +80,26 @@ def split_history(
     hot_rows = hot_key_rows or _conf_int(df, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
     per_piece = rows_per_piece or _conf_int(df, ROWS_PER_PIECE_CONF, DEFAULT_ROWS_PER_PIECE)
 
-    us = epoch_micros(version)
-    stats = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min(us).alias("__lo"), F.max(us).alias("__hi"))
-        .where(F.col("__n") >= hot_rows)
-        .withColumn("__pieces", F.ceil(F.col("__n") / F.lit(per_piece)).cast("bigint"))
-    )
-    summary = stats.agg(F.count(F.lit(1)).alias("keys"), F.sum(F.col("__pieces") + 1).alias("pieces")).first()
-    n_hot = int(summary["keys"] or 0)
+    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= hot_rows)
+    summary = stats.agg(F.count(F.lit(1)).alias("keys"), F.sum("__n").alias("rows")).first()
+    n_hot = int(summary["keys"])
+    cold_tags = {COPIES: F.lit(1).cast("bigint"), PIECE: F.lit(-1).cast("bigint")}
     if n_hot == 0:
-        plain = df.withColumn(COPIES, F.lit(1).cast("bigint")).withColumn(PIECE, F.lit(-1).cast("bigint"))
-        return History(plain, key, version, ties, False, True)
-
-    span = F.greatest(F.col("__hi") - F.col("__lo") + 1, F.lit(1))
-    info = stats.select(
-        F.col(key).alias("__hk"),
-        F.col("__lo"),
-        F.col("__pieces"),
-        F.ceil(span / F.col("__pieces")).cast("bigint").alias("__width"),
-    )
+        return History(df.withColumns(cold_tags), key, version, ties, False, True)
+
+    info = stats.select(F.col(key).alias("__hk"), F.lit(True).alias("__hot"))
     if n_hot <= EDGE_BROADCAST_ROWS:
         info = F.broadcast(info)
     tagged = df.join(info, df[key].eqNullSafe(info["__hk"]), "left")
-    cols = df.columns
-
-    cold = (
-        tagged.where(F.col("__pieces").isNull())
-        .select(*cols)
-        .withColumn(COPIES, F.lit(1).cast("bigint"))
-        .withColumn(PIECE, F.lit(-1).cast("bigint"))
-    )
-    hot = tagged.where(F.col("__pieces").isNotNull())
-    collapsed = hot.groupBy(*cols, "__lo", "__width", "__pieces").agg(
-        F.count(F.lit(1)).cast("bigint").alias(COPIES)
-    )
-    piece = F.when(F.col(version).isNull(), F.col("__pieces")).otherwise(
-        F.least(
-            F.floor((epoch_micros(version) - F.col("__lo")) / F.col("__width")).cast("bigint"),
-            F.col("__pieces") - 1,
-        )
-    )
-    hot_rows_df = collapsed.select(*cols, COPIES, piece.alias(PIECE))
-    total_pieces = int(summary["pieces"] or 0)
-    return History(
-        cold.unionByName(hot_rows_df), key, version, ties, True, total_pieces <= EDGE_BROADCAST_ROWS
-    )
+    cold = tagged.where(F.col("__hot").isNull()).select(*df.columns).withColumns(cold_tags)
+    hot = tagged.where("__hot").groupBy(*df.columns).agg(F.count(F.lit(1)).cast("bigint").alias(COPIES))
+    # As sorting more partitions than the session shuffles into costs more than it spreads, pieces then grow.
+    most = PIECES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = min(-(-int(summary["rows"]) // per_piece), most)
+    ordered = hot.repartitionByRange(pieces, F.asc_nulls_last(key), *history_order(version, ties))
+    stored = ordered.withColumn(PIECE, F.spark_partition_id().cast("bigint")).checkpoint()
+    # A piece of the sorted rows may hold the end of one key and the beginning of the next.
+    return History(cold.unionByName(stored), key, version, ties, True, pieces + n_hot <= EDGE_BROADCAST_ROWS)
 
 
 def with_neighbours(

@@ -1,12 +1,12 @@
 """Profiles of a keyed log: sizes, versions per key and overactive keys.
 
-All of these are grouped aggregates, which Spark combines on the map side, so
-a key holding a large share of the rows costs no more than any other.
+All of these reduce each key before the shuffle, so a key holding a large share
+of the rows costs no more than any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,12 +36,14 @@ def log_profile(
 def rows_with_n_versions(df: DataFrame, key: str, n: int) -> DataFrame:
     """Every row whose non-NULL key occurs on exactly ``n`` rows; copies count separately.
 
-    The keys are found with a grouped count and applied with a semi-join, so no
-    window ever holds a whole key; a large key is reduced to one count before
-    it is compared with ``n``.
+    ``n + 1`` rows of a key are enough to rule it out.  Spark applies that limit
+    in each task before the shuffle, so a key that holds a large share of the
+    log costs no more than any other.
     """
-    keys = key_counts(df.where(F.col(key).isNotNull()), key).where(F.col("n") == n).select(key)
-    return df.join(keys, on=key, how="left_semi").select(*df.columns)
+    of_key = Window.partitionBy(key)
+    some = df.where(F.col(key).isNotNull()).withColumn("__row", F.row_number().over(of_key.orderBy(key)))
+    counted = some.where(F.col("__row") <= n + 1).withColumn("__rows", F.count(F.lit(1)).over(of_key))
+    return counted.where(F.col("__rows") == n).select(*df.columns)
 
 
 def versions_histogram(df: DataFrame, key: str, size_name: str, keys_name: str) -> DataFrame:
