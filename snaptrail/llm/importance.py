@@ -70,6 +70,19 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 _COUNTS = ("raw", "raw_squares", "labelled", "labelled_squares", "target")
+# Counts that a task holds before it hands them on to be summed.
+HELD_CELLS = 400_000
+
+
+def _summed(counts: np.ndarray) -> np.ndarray:
+    """Columns of cell and counts with each cell once."""
+    cells, place = np.unique(counts[0], return_inverse=True)
+    return np.stack([cells, *[np.bincount(place, row, minlength=len(cells)) for row in counts[1:]]])
+
+
+def _rows(counts: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(counts[0].astype(np.int32)), *[pa.array(row) for row in counts[1:]]]
+    return pa.RecordBatch.from_arrays(columns, names=["cell", *_COUNTS])
 
 
 def ngram_counts(docs: DataFrame, text: str, good: str) -> DataFrame:
@@ -79,7 +92,7 @@ def ngram_counts(docs: DataFrame, text: str, good: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(_COUNTS), _CELLS))
+        held: list[np.ndarray] = []
         for batch in batches:
             labelled = batch.column(1).is_valid().to_numpy(zero_copy_only=False)
             chosen = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
@@ -89,16 +102,12 @@ def ngram_counts(docs: DataFrame, text: str, good: str) -> DataFrame:
                 owner, cells = np.divmod(pairs, _CELLS)
                 n = n.astype(np.float64)
                 known, target = labelled[a:b][owner], chosen[a:b][owner]
-                np.add.at(totals[0], cells, n)
-                np.add.at(totals[1], cells, n * n)
-                np.add.at(totals[2], cells[known], n[known])
-                np.add.at(totals[3], cells[known], n[known] ** 2)
-                np.add.at(totals[4], cells[target], n[target])
-        used = np.flatnonzero(totals[0])
-        for a in range(0, len(used), 100_000):
-            at = used[a : a + 100_000]
-            columns = [pa.array(at.astype(np.int32)), *[pa.array(total[at]) for total in totals]]
-            yield pa.RecordBatch.from_arrays(columns, names=["cell", *_COUNTS])
+                held.append(_summed(np.stack([cells, n, n * n, n * known, n * n * known, n * target])))
+                if sum(part.shape[1] for part in held) > HELD_CELLS:
+                    yield _rows(_summed(np.concatenate(held, axis=1)))
+                    held = []
+        if held:
+            yield _rows(_summed(np.concatenate(held, axis=1)))
 
     counted = docs.select(text, good).mapInArrow(count, "cell int, " + ", ".join(f"{c} double" for c in _COUNTS))
     return counted.groupBy("cell").agg(*[F.sum(c).alias(c) for c in _COUNTS])

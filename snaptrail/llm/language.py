@@ -23,6 +23,8 @@ from snaptrail.llm.rows import use_shared_checkpoints, with_results
 from snaptrail.llm.words import IS_WORD, LOWER, slices
 
 LANGUAGES = ("de", "en", "es", "fr")
+# Text that random letters explain better than any of the languages.
+OTHER = "other"
 # Documents with a declared language that the text model is fitted on, about; chosen by a hash of their text.
 FITTED = 40_000
 # Letter triples overlap, so each counts for a part of independent evidence, and long texts for no more than this.
@@ -32,8 +34,6 @@ SMOOTHING = 10.0
 _CELLS = 1 << 16
 
 
-
-
 def _triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cell and text number of every three bytes of words, with word borders as blanks."""
     text = np.where(IS_WORD[data] & ~((data >= 48) & (data <= 57)), LOWER[data], 32).astype(np.uint32)
@@ -47,7 +47,10 @@ def _triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def fit_text_model(docs: DataFrame, text: str, declared: str, languages: Sequence[str] = LANGUAGES) -> np.ndarray:
-    """Log probability of each cell of letter triples in each language, from a bounded sample of declared documents."""
+    """Log probability of each cell of letter triples in each language, from a bounded sample of declared documents.
+
+    The last row stands for any other language, in which all cells are equally likely.
+    """
     known = docs.where(F.col(declared).isin(list(languages)) & F.col(text).isNotNull())
     parts = max(1, known.count() // FITTED)
     index = {language: k for k, language in enumerate(languages)}
@@ -66,7 +69,7 @@ def fit_text_model(docs: DataFrame, text: str, declared: str, languages: Sequenc
 
     sample = known.where(F.pmod(F.xxhash64(text), F.lit(parts)) == 0).select(text, declared)
     counts = sample.mapInArrow(count, "language long, cell long, n long").groupBy("language", "cell").agg(F.sum("n").alias("n"))
-    model = np.full((len(languages), _CELLS), 0.5)
+    model = np.full((len(languages) + 1, _CELLS), 0.5)
     for r in counts.collect():  # at most one row for each language and cell
         model[r["language"], r["cell"]] += r["n"]
     return np.log(model / model.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -121,11 +124,13 @@ def identify(
     """``doc_id``, ``language``, ``probability`` and ``text_language`` of every document.
 
     ``declared``, ``suffix`` and ``host`` name columns with further evidence;
-    absent columns and NULL values say nothing.  A document without letters, or
+    absent columns and NULL values say nothing.  Text in none of the languages
+    is ``other``.  A document without letters, or
     with NULL text, has no language: its columns are NULL.  Repeated rows are
     judged one by one.
     """
     use_shared_checkpoints(docs.sparkSession)
+    languages = [*languages, OTHER]
     n = len(languages)
     evidence = {"declared": declared, "suffix": suffix, "host": host}
     plain = docs.select(
@@ -133,7 +138,7 @@ def identify(
         F.col(text).alias("text"),
         *[(F.col(c) if c else F.lit(None)).cast("string").alias(k) for k, c in evidence.items()],
     )
-    likely = text_likelihoods(plain, fit_text_model(plain, "text", "declared", languages))
+    likely = text_likelihoods(plain, fit_text_model(plain, "text", "declared", languages[:-1]))
     rows = likely.select(
         *[f"row.{c}" for c in ("doc_id", *evidence)],
         "found.logs",

@@ -29,24 +29,29 @@ def with_results(
     compute: Callable[..., Sequence[pa.Array]],
     results: T.StructType,
     also: Sequence[str] = (),
+    finish: Callable[[], None] | None = None,
 ) -> DataFrame:
     """One row per row of ``df``: its columns in struct ``row`` and ``compute``'s columns in struct ``found``.
 
     ``compute`` gets the Arrow arrays of column ``text`` and of the columns in
     ``also``, and returns one array per field of ``results``.  The two structs
-    keep equal column names apart.
+    keep equal column names apart.  ``finish`` is called when a task ends.
     """
     schema = T.StructType([T.StructField("row", df.schema), T.StructField("found", results)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column(0)
-            texts = rows.field(text)
-            for a, n in _parts(batch, texts):
-                part = rows.slice(a, n)
-                given = [part.field(c) for c in (text, *also)]
-                found = pa.StructArray.from_arrays(list(compute(*given)), names=results.names)
-                yield pa.RecordBatch.from_arrays([part, found], names=["row", "found"])
+        try:
+            for batch in batches:
+                rows = batch.column(0)
+                texts = rows.field(text)
+                for a, n in _parts(batch, texts):
+                    part = rows.slice(a, n)
+                    given = [part.field(c) for c in (text, *also)]
+                    found = pa.StructArray.from_arrays(list(compute(*given)), names=results.names)
+                    yield pa.RecordBatch.from_arrays([part, found], names=["row", "found"])
+        finally:
+            if finish is not None:
+                finish()
 
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row")).mapInArrow(run, schema)
 

@@ -29,9 +29,10 @@ from snaptrail.llm.rows import with_results
 # Encodings that a task keeps for its next texts; beyond that it starts afresh.
 KEPT = 300_000
 
-_WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _NOT_WHITE = regex.compile("[\x1c-\x1f]")  # str.split() takes these for white space, the tokenizer does not
 _NEVER = 1 << 40
+_SPECIAL = " "  # never inside a chunk
 
 ENCODED = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
 
@@ -162,20 +163,24 @@ class WordEncoder:
             before = word[:-1]
 
     def _chunks(self, text: str) -> list[str]:
-        """The text between white space, and each special token's text."""
+        """The text between white space, and each special token's text with a mark that tells it from such text."""
         if self.cut is None or "<" not in text:
             text = _normal(text)
             return text.split() if _NOT_WHITE.search(text) is None else self.blank.split(text)
         out: list[str] = []
         for k, part in enumerate(self.cut.split(text)):
-            out += [part] if k % 2 else self.blank.split(_normal(part))
+            out += [_SPECIAL + part] if k % 2 else self.blank.split(_normal(part))
         return out
 
+    def forget(self) -> None:
+        """Free the encodings kept; the encoder outlives the task that used it."""
+        self.known, self.words, self.apart = {}, {}, {}
+
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
         """Per text its token ids as little-endian 32-bit integers, and the decoded text."""
         if len(self.known) > KEPT or len(self.words) > KEPT:
-            self.known, self.words, self.apart = {}, {}, {}
-        self.known |= {text: (np.array([i], "<u4").tobytes(), text) for text, i in self.special.items()}
+            self.forget()
+        self.known |= {_SPECIAL + text: (np.array([i], "<u4").tobytes(), text) for text, i in self.special.items()}
         chunks = [self._chunks(t or "") for t in texts]
         new = {c: self.pieces.findall(c) for c in set().union(*chunks) if c not in self.known}
         self.encode_words({w for w in set().union(*new.values()) if w not in self.words})
@@ -214,4 +219,4 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
                 decoded.append(d)
         return [pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
 
-    return with_results(docs, text, compute, ENCODED)
+    return with_results(docs, text, compute, ENCODED, finish=lambda: shared.value.forget())
