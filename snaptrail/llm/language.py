@@ -32,6 +32,7 @@ TRIPLE_WEIGHT, MOST_TRIPLES = 0.3, 400
 # Strength of the smoothing towards the parent domain's mixture, in documents.
 SMOOTHING = 10.0
 _CELLS = 1 << 16
+_IMPOSSIBLE = -50.0
 
 
 def _triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +73,11 @@ def fit_text_model(docs: DataFrame, text: str, declared: str, languages: Sequenc
     model = np.full((len(languages) + 1, _CELLS), 0.5)
     for r in counts.collect():  # at most one row for each language and cell
         model[r["language"], r["cell"]] += r["n"]
-    return np.log(model / model.sum(axis=1, keepdims=True)).astype(np.float32)
+    logs = np.log(model / model.sum(axis=1, keepdims=True)).astype(np.float32)
+    # Languages without a declared document can't be recognised; without any, no text can be told to be in another.
+    seen = model.max(axis=1) > 0.5
+    logs[-1 if not seen.any() else [*~seen[:-1], False]] = _IMPOSSIBLE
+    return logs
 
 
 def text_likelihoods(docs: DataFrame, model: np.ndarray, text: str = "text") -> DataFrame:
