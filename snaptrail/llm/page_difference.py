@@ -11,6 +11,7 @@ deleted as the site's frame.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
@@ -32,6 +33,18 @@ _LEFT_OUT = frozenset(
     "head script style nav footer aside form button select textarea noscript template iframe object svg dialog menu".split()
 )
 _ARTICLE = frozenset(["article", "main"])
+# Elements that end without an end tag where one of these begins, and the elements that keep them open.
+_ENDED_BY = {
+    "li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])),
+    "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "tr": (frozenset(["tr", "td", "th"]), frozenset(["table"])),
+    "td": (frozenset(["td", "th"]), frozenset(["table", "tr"])),
+    "th": (frozenset(["td", "th"]), frozenset(["table", "tr"])),
+    "option": (frozenset(["option"]), frozenset(["select"])),
+}
+# Share of common lines from which pages count as copies of each other.
+COPY = 0.8
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
 # Words in class and id names by which pages mark what is not their text.
 _FRAME_NAMES = regex.compile(
@@ -46,6 +59,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.held: Counter[str] = Counter()  # open elements by name
         self.skipped_at: int | None = None
         self.lines: list[tuple[str, bool]] = []
         self.block: list[str] = []
@@ -54,11 +68,42 @@ class _Lines(HTMLParser):
         line = " ".join("".join(self.block).split())
         self.block.clear()
         if line:
-            self.lines.append((line, not _ARTICLE.isdisjoint(self.open)))
+            self.lines.append((line, self._in_article()))
+
+    def _in_article(self) -> bool:
+        return self.held["article"] + self.held["main"] > 0
+
+    def _close(self, n: int) -> None:
+        """Close the innermost elements until ``n`` are open."""
+        for tag in self.open[n:]:
+            self.held[tag] -= 1
+        del self.open[n:]
+        if self.skipped_at is not None and n <= self.skipped_at:
+            self.skipped_at = None
+
+    def _end_implied(self, tag: str) -> None:
+        """Close the paragraph, list item or cell that ends where ``tag`` begins."""
+        if self.held["p"] and tag not in _INLINE:
+            at = len(self.open) - 1
+            while self.open[at] in _INLINE:
+                at -= 1
+            if self.open[at] == "p":
+                self._close(at)
+        if tag in _ENDED_BY:
+            ended, keeping = _ENDED_BY[tag]
+            if any(self.held[t] for t in ended):
+                for at in range(len(self.open) - 1, -1, -1):
+                    if self.open[at] in keeping:
+                        break
+                    if self.open[at] in ended:
+                        self._close(at)
+                        if tag != "tr":
+                            break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped_at is None and tag not in _INLINE:
             self._end_block()
+        self._end_implied(tag)
         if tag in _VOID:
             if tag == "br" and self.skipped_at is None:
                 self.block.append(" ")
@@ -66,9 +111,10 @@ class _Lines(HTMLParser):
         if self.skipped_at is None and tag not in ("html", "body") and self._is_frame(tag, attrs):
             self.skipped_at = len(self.open)
         self.open.append(tag)
+        self.held[tag] += 1
 
     def _is_frame(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _LEFT_OUT or (tag == "header" and _ARTICLE.isdisjoint(self.open)):
+        if tag in _LEFT_OUT or (tag == "header" and not self._in_article()):
             return True
         if tag in _ARTICLE or not attrs:
             return False
@@ -77,14 +123,14 @@ class _Lines(HTMLParser):
         return "hidden" in given or given.get("role") in _ROLES or _FRAME_NAMES.search(names) is not None
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in self.open:
+        if not self.held[tag]:
             return
         if self.skipped_at is None and tag not in _INLINE:
             self._end_block()
-        while self.open.pop() != tag:
-            pass
-        if self.skipped_at is not None and len(self.open) <= self.skipped_at:
-            self.skipped_at = None
+        at = len(self.open) - 1
+        while self.open[at] != tag:
+            at -= 1
+        self._close(at)
 
     def handle_data(self, data: str) -> None:
         if self.skipped_at is None:
@@ -134,13 +180,21 @@ def _texts(pages: Iterator[tuple[str, str, str | None]]) -> Iterator[str]:
         after = (page[0], page[1], page_lines(page[2]))
         if here is not None:
             yield _main_text(here[2], _nearest(here, before, after))
-        before, here = here, after
+            if not _copies(here, after):  # a copy tells nothing, so the page before both stays the neighbour
+                before = here
+        here = after
     if here is not None:
         yield _main_text(here[2], _nearest(here, before, None))
 
 
+def _copies(a: tuple, b: tuple) -> bool:
+    """Whether both pages have mostly the same lines."""
+    one, other = ({line for line, _ in page[2]} for page in (a, b))
+    return len(one & other) >= COPY * max(len(one), len(other))
+
+
 def _nearest(page: tuple, before: tuple | None, after: tuple | None) -> list[tuple[str, bool]]:
-    near = [p for p in (before, after) if p is not None and p[0] == page[0]]
+    near = [p for p in (before, after) if p is not None and p[0] == page[0] and not _copies(page, p)]
     return max(near, key=lambda p: len(commonprefix([p[1], page[1]])))[2] if near else []
 
 
@@ -149,8 +203,9 @@ def main_texts(pages: DataFrame, url: str = "url", html: str = "html", partition
 
     White space inside a block becomes one blank, and blocks are joined in page
     order by line breaks.  NULL and empty pages have the empty text.  Pages
-    without a URL, or alone on their host, are judged by their markup only;
-    equal pages are neighbours like others.
+    without a URL, or alone on their host, are judged by their markup only.
+    Copies of a page are no neighbours of it, as they share its text, too; a page
+    with nothing but copies next to it is judged by its markup.
     """
     partitions = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     host, path = url_parts(pages[url])
