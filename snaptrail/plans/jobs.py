@@ -18,7 +18,9 @@ from snaptrail.plans import delivery as dv
 from snaptrail.plans import flights as fl
 from snaptrail.plans import gate
 from snaptrail.plans import ingest as ing
+from snaptrail.plans import restatement
 from snaptrail.plans import trends as tr
+from snaptrail.plans import turnarounds
 from snaptrail.plans.flights import compact_history as _compact
 from snaptrail.plans.flights import snapshot_validity_intervals as _intervals
 from snaptrail.sources import tables as tb
@@ -297,6 +299,17 @@ def latest_state_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def monthly_report_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Published monthly figures that the delivery changes, old and new; the stored report is brought up to date."""
+    return restatement.restate_monthly_report(
+        spark,
+        dataset_dir(spark, folder, "monthly_report"),
+        tb.flights(spark, folder),
+        tb.delta(spark, folder),
+        tb.airports(spark, folder),
+    )
+
+
 # -------------------------------------------------------------------- ingest
 
 
@@ -336,6 +349,25 @@ def events_gap_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return gap_summary(pairs, ["event_type"], "user_id", "ts", "users", "mean_gap_us")
 
 
+# ------------------------------------------------------- seasons and turnarounds
+
+
+def season_status_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.season_status_shares(tb.flights(spark, folder), tb.airports(spark, folder))
+
+
+def country_excess_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.country_excess_delay(tb.flights(spark, folder), tb.airports(spark, folder))
+
+
+def turnaround_delay_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return turnarounds.turnaround_delay_chain(tb.flights(spark, folder))
+
+
+def delay_origin_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return turnarounds.delay_origin_flights(spark, dataset_dir(spark, folder, "delay_origins"), tb.flights(spark, folder))
+
+
 # -------------------------------------------------------- approximate reports
 
 

@@ -14,7 +14,7 @@ from snaptrail.columns import FLIGHT_VERSION as VERSION
 from snaptrail.columns import SNAPSHOT_COLUMNS, STATUS_CODES
 from snaptrail.functions.numeric import WIDE_INTEGER, div_half_away, wide_sum
 from snaptrail.functions.order import order_key, tiebreak_columns
-from snaptrail.functions.timeparts import micros_between, scheduled_departure, year_month
+from snaptrail.functions.timeparts import SEASONS, micros_between, scheduled_departure, year_month
 from snaptrail.operators.dimensions import enrich
 from snaptrail.operators.history import dwell_times, value_changes
 from snaptrail.operators.latest import with_latest_values
@@ -80,6 +80,63 @@ def season_delay_effect(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def season_status_shares(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per departure country, season and arrival status: its share of the season's flights against that of all.
+
+    A status that a country has in one season is listed with 0 in its others.
+    Latest flights are counted once per country and status, with one column
+    for each season, so the list of seasons and statuses needs no cross join.
+    """
+    joined = with_country(seasonal_state(flights), airports)
+    seasons = [*[label for label, _ in SEASONS], None]
+    counts = {f"s{i}": F.count_if(F.col("season_year").eqNullSafe(F.lit(s))) for i, s in enumerate(seasons)}
+    statuses = joined.groupBy("country", "arrival_status").agg(*[c.alias(name) for name, c in counts.items()])
+    totals = statuses.groupBy(F.col("country").alias("__country")).agg(*[F.sum(name).alias(f"all_{name}") for name in counts])
+    both = statuses.join(totals, F.col("country").eqNullSafe(F.col("__country")))
+    cells = [
+        F.struct(F.lit(s).cast("string").alias("season_year"), F.col(f"s{i}").alias("n"), F.col(f"all_s{i}").alias("season"))
+        for i, s in enumerate(seasons)
+    ]
+
+    def total(prefix: str) -> Column:
+        return sum((F.col(f"{prefix}s{i}") for i in range(1, len(seasons))), F.col(f"{prefix}s0"))
+
+    rows = both.select(
+        "country", "arrival_status", (total("") / total("all_")).alias("year_share"), F.inline(F.array(*cells))
+    ).where("season > 0")
+    share = F.col("n") / F.col("season")
+    return rows.select(
+        "country",
+        "season_year",
+        "arrival_status",
+        F.col("n").alias("total_vuelos"),
+        share.alias("status_share"),
+        "year_share",
+        (share - F.col("year_share")).alias("share_difference"),
+    )
+
+
+def country_excess_delay(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per departure country: mean delay against that of the same airlines and seasons in all countries.
+
+    Flights are first reduced to sums per country, airline and season.
+    """
+    joined = with_country(seasonal_state(flights).where(F.col("delay_mins").isNotNull()), airports)
+    cells = joined.groupBy("country", "airline_code", "season_year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), wide_sum("delay_mins").alias("s")
+    )
+    everywhere = cells.groupBy(F.col("airline_code").alias("__airline"), F.col("season_year").alias("__season")).agg(
+        (wide_sum("s").cast("double") / F.sum("n")).alias("usual")
+    )
+    same = F.col("airline_code").eqNullSafe(F.col("__airline")) & F.col("season_year").eqNullSafe(F.col("__season"))
+    means = cells.join(everywhere, same).groupBy("country").agg(
+        F.sum("n").alias("flights"),
+        (wide_sum("s").cast("double") / F.sum("n")).alias("mean_delay"),
+        (F.sum(F.col("n") * F.col("usual")) / F.sum("n")).alias("expected_delay"),
+    )
+    return means.withColumn("excess_delay", F.round(F.col("mean_delay") - F.col("expected_delay"), 6))
+
+
 def route_delay_trend(flights: DataFrame, min_flights: int = 30) -> DataFrame:
     """Per route with at least ``min_flights`` flights and scheduled month: flights and mean delay."""
     route = ["departure_airport", "arrival_airport"]
