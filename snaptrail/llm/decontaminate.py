@@ -1,17 +1,20 @@
 """Find passages of evaluation items in training documents, and remove them.
 
-The items' word windows are sent to every task as a hash set.  Each task
-scans all word windows of its documents against the set, compares the words
+The items' word windows are sent to every task as sorted hashes.  Each task
+scans all word windows of its documents against them, compares the words
 of every hash match, and marks the words that lie in a match.  Documents are
 neither shuffled nor cut.
 
 A benchmark larger than ``block_bytes`` is worked off in blocks of that size,
-each with a pass of its own that adds to the marks of the passes before.
+each with a pass of its own that adds to the marks of the passes before.  The
+marks are written to the shared checkpoint folder between passes, so a task
+holds the windows of one block only.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaptrail.llm.rows import with_results
-from snaptrail.llm.words import find_words, ngram_hashes, slices
+from snaptrail.llm.rows import use_shared_checkpoints, with_results
+from snaptrail.llm.words import Words, find_words, ngram_hashes, slices
 
 WINDOW = 13
 BLOCK_BYTES = 16_000_000
+# Windows found in documents whose spelling and items a task keeps at hand.
+REMEMBERED = 50_000
 
 _MARKS = T.StructType(
     [
@@ -36,30 +41,58 @@ _MARKS = T.StructType(
 
 
 class WindowSet:
-    """The distinct word windows of some items, by length and hash."""
+    """The word windows of some items: their sorted hashes, and where each stands in the items' text.
 
-    def __init__(self, items: list[tuple[str, str]], window: int) -> None:
-        found: dict[int, dict[int, dict[bytes, set[str]]]] = {}
+    Takes a few dozen bytes for each word of the items.
+    """
+
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int) -> None:
+        self.names = [name for name, _ in items]
+        self.parts: list[Words] = []
+        self.rows: list[int] = []  # the first item of each part
+        self.begins: list[int] = []  # the number of words before each part
+        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        total = 0
         for row, _, data, offsets in slices(pa.array([text for _, text in items], pa.large_string())):
             words = find_words(data, offsets)
-            first = words.first()
-            for k in range(words.n_texts):
-                count = int(first[k + 1] - first[k])
-                n = min(window, count)
-                if n:
-                    hashes = ngram_hashes(words.hash[first[k] : first[k + 1]], n)
-                    for i, h in enumerate(hashes.tolist()):
-                        spelled = words.spelled(int(first[k]) + i, n)
-                        found.setdefault(n, {}).setdefault(h, {}).setdefault(spelled, set()).add(items[row + k][0])
-        self.by_length = found
-        self.keys = {n: np.array(sorted(hashes), dtype=np.uint64) for n, hashes in found.items()}
-        self.maybe = {}
-        for n, keys in self.keys.items():
-            table = np.zeros(1 << 22, dtype=bool)
-            table[keys >> np.uint64(42)] = True
-            self.maybe[n] = table
-
-    def scan(self, words, hit: np.ndarray, items: list[set[str]]) -> None:
+            lengths = np.minimum(np.diff(words.first()), window)
+            for n in np.unique(lengths[lengths > 0]).tolist():
+                grams = ngram_hashes(words.hash, n)
+                owner = words.text[: len(grams)]
+                at = np.flatnonzero((lengths[owner] == n) & (owner == words.text[n - 1 :]))
+                found.setdefault(n, []).append((grams[at], (at + total).astype(np.uint32)))
+            self.parts.append(
+                Words(data.copy(), words.n_texts, *[x.astype(np.uint32) for x in (words.start, words.end, words.text)], words.hash[:0])
+            )
+            self.rows.append(row)
+            self.begins.append(total)
+            total += len(words.hash)
+        self.keys, self.places, self.maybe = {}, {}, {}
+        for n, pieces in found.items():
+            keys, places = (np.concatenate(x) for x in zip(*pieces))
+            order = np.argsort(keys, kind="stable")
+            self.keys[n], self.places[n] = keys[order], places[order]
+            self.maybe[n] = np.zeros(1 << 22, dtype=bool)
+            self.maybe[n][keys >> np.uint64(42)] = True
+        self.looked_up: dict[tuple[int, int], dict[bytes, set[str]]] = {}
+
+    def owners(self, n: int, key: np.uint64) -> dict[bytes, set[str]]:
+        """The windows of ``n`` words with this hash as they are spelled, each with the named items that hold it."""
+        known = self.looked_up.get((n, int(key)))
+        if known is None:
+            known = {}
+            low, high = (np.searchsorted(self.keys[n], key, side) for side in ("left", "right"))
+            for place in self.places[n][low:high].tolist():
+                k = bisect_right(self.begins, place) - 1
+                words, i = self.parts[k], place - self.begins[k]
+                name = self.names[self.rows[k] + int(words.text[i])]
+                known.setdefault(words.spelled(i, n), set()).update(() if name is None else (name,))
+            if len(self.looked_up) >= REMEMBERED:
+                self.looked_up.clear()
+            self.looked_up[n, int(key)] = known
+        return known
+
+    def scan(self, words: Words, hit: np.ndarray, items: list[set[str]]) -> None:
         """Mark the words inside any window's occurrence, and note the items found in each text."""
         edges = np.zeros(len(hit) + 1, dtype=np.int32)
         for n, keys in self.keys.items():
@@ -68,11 +101,11 @@ class WindowSet:
             near = np.minimum(np.searchsorted(keys, grams[at]), len(keys) - 1)
             at = at[(keys[near] == grams[at]) & (words.text[at] == words.text[at + n - 1])]
             for i in at.tolist():
-                owners = self.by_length[n][int(grams[i])].get(words.spelled(i, n))
+                owners = self.owners(n, grams[i]).get(words.spelled(i, n))
                 if owners is not None:
                     edges[i] += 1
                     edges[i + n] -= 1
-                    items[words.text[i]] |= owners - {None}
+                    items[words.text[i]] |= owners
         hit |= np.cumsum(edges[:-1]) > 0
 
 
@@ -118,19 +151,21 @@ def mark_passages(
     words.  Items with a NULL id mark words but are not listed.  Repeated
     documents or items are treated one by one; an empty benchmark marks nothing.
     """
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text"))
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")).distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(size / block_bytes))
     marked, context = None, docs.sparkSession.sparkContext
+    if blocks > 1:
+        use_shared_checkpoints(docs.sparkSession)
     for k in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k) if blocks > 1 else items
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k) if blocks > 1 else items
         rows = [(r["item"], r["text"]) for r in part.collect()]
         shared = context.broadcast(WindowSet(rows, window))
         if marked is None:
             marked = with_results(docs, text, lambda t, s=shared: _mark(s.value, t), _MARKS)
         else:
             nested = with_results(
-                marked.select("row.*", F.col("found").alias("__marks")),
+                marked.checkpoint().select("row.*", F.col("found").alias("__marks")),
                 text,
                 lambda t, m, s=shared: _mark(s.value, t, m),
                 _MARKS,

@@ -16,9 +16,10 @@ from snaptrail.llm.near_duplicates import near_duplicates
 from snaptrail.llm.packing import pack_tokens
 from snaptrail.llm.page_difference import main_texts
 from snaptrail.llm.phrases import mine_phrases, ranked
+from snaptrail.llm.rows import use_shared_checkpoints
 from snaptrail.llm.sequential_links import link_documents
 from snaptrail.llm.trie_bpe import encode_texts
-from snaptrail.llm.url_rules import ALLOW, BLOCK, judge_urls
+from snaptrail.llm.url_rules import ALLOW, BLOCK, judge_urls, url_parts
 from snaptrail.sources.tables import table_path
 
 # Hosts and path beginnings that the URL filter blocks or allows; the longest fitting rule wins.
@@ -69,6 +70,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify(_table(spark, folder, "documents"), declared="lang", host="source")
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the language of its main text, by text, declared markup language, address suffix and host."""
+    use_shared_checkpoints(spark)
+    declared = F.regexp_extract("html", r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1)
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html", F.nullif(F.lower(declared), F.lit("")).alias("declared"))
+    host, _ = url_parts(F.col("row.url"))
+    named = F.nullif(F.regexp_replace(host, r":\d*$", ""), F.lit(""))
+    texts = main_texts(pages).select("row.page_id", "row.declared", named.alias("host"), "text").checkpoint()
+    suffixed = texts.withColumn("suffix", F.substring_index("host", ".", -1))
+    found = identify(suffixed, doc_id="page_id", declared="declared", suffix="suffix", host="host")
+    return found.withColumnRenamed("doc_id", "page_id")
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its score under the collection's own language model."""
     return backoff_scores(_table(spark, folder, "documents"))
@@ -91,7 +105,9 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and of the document with its second half exchanged for its successor's beginning.
 
     Compares both fingerprints, and the document's with its successor's, to
-    show how far the sketches tell edited copies from unrelated texts.
+    show how far the sketches tell edited copies from unrelated texts.  Where
+    both sketches are empty, as those of very short texts may be, equal texts
+    count as alike and others as unlike.
     """
     docs = sk.with_next_text(_table(spark, folder, "documents"))
     n, half = F.length("text"), F.expr("length(text) div 2").cast("int")
@@ -103,6 +119,8 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         "n_chars",
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        F.col("text").eqNullSafe(F.col("edited")).cast("double").alias("same_edited"),
+        F.col("text").eqNullSafe(F.col("next_text")).cast("double").alias("same_next"),
         sk.sketch(F.col("text")).alias("own"),
         sk.sketch(F.col("edited")).alias("changed"),
         sk.sketch(F.col("next_text")).alias("following"),
@@ -113,8 +131,8 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "edited_sha256",
         sk.spelled(own).alias("fingerprint"),
         sk.spelled(changed).alias("edited_fingerprint"),
-        sk.likeness(own, changed).alias("near_edited"),
-        sk.likeness(own, following).alias("near_next"),
+        F.coalesce(sk.likeness(own, changed), "same_edited").alias("near_edited"),
+        F.coalesce(sk.likeness(own, following), "same_next").alias("near_next"),
         sk.containment(own, changed).alias("kept_share"),
     )
 

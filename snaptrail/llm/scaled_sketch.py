@@ -29,8 +29,8 @@ def sketch(text: Column, share: float = SHARE, n: int = SHINGLE_WORDS) -> Column
 
     A text of fewer words is one shingle; NULL, empty and wordless texts have
     none.  Words are runs of digits, letters and non-ASCII characters in lower
-    case.  If no hash falls below the share, the smallest one is kept, so that
-    only texts without words have an empty sketch.
+    case.  The same rule holds for every text, so a short one may have an empty
+    sketch: one of ``k`` shingles does with probability ``(1 - share) ** k``.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
     limit, nothing = min(int(share * (1 << 63)), (1 << 63) - 1), F.array().cast("array<bigint>")
@@ -39,11 +39,10 @@ def sketch(text: Column, share: float = SHARE, n: int = SHINGLE_WORDS) -> Column
     def of_hashes(hashes: Column) -> Column:
         places = F.sequence(F.lit(1), F.greatest(F.size(hashes) - n + 1, F.lit(1)))
         shingles = F.transform(places, lambda i: F.shiftrightunsigned(F.xxhash64(F.slice(hashes, i, n)), 1))
-        return F.when(F.size(hashes) == 0, nothing).otherwise(_with(shingles, of_shingles))
+        return F.when(F.size(hashes) == 0, nothing).otherwise(of_shingles(shingles))
 
     def of_shingles(shingles: Column) -> Column:
-        low = F.array_sort(F.array_distinct(F.filter(shingles, lambda h: h < limit)))
-        return _with(low, lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(F.array_min(shingles))))
+        return F.array_sort(F.array_distinct(F.filter(shingles, lambda h: h < limit)))
 
     return _with(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)
 
@@ -54,14 +53,14 @@ def spelled(sketched: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of the two texts' shingles that both have; 1 for two empty sketches."""
+    """Estimated share of the two texts' shingles that both have; NULL for two empty sketches, which tell nothing."""
     common = F.size(F.array_intersect(a, b))
-    return F.when(F.size(a) + F.size(b) == 0, F.lit(1.0)).otherwise(common / (F.size(a) + F.size(b) - common))
+    return F.when(F.size(a) + F.size(b) > 0, common / (F.size(a) + F.size(b) - common))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of ``a``'s shingles that ``b`` has too; 1 for an empty ``a``."""
-    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+    """Estimated share of ``a``'s shingles that ``b`` has too; NULL for an empty ``a``, which tells nothing."""
+    return F.when(F.size(a) > 0, F.size(F.array_intersect(a, b)) / F.size(a))
 
 
 def _next_lower(ids: DataFrame, low: int, high: int) -> DataFrame:
