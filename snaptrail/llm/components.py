@@ -14,7 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round hangs each node's larger neighbours on its smallest one, and
     then its smaller neighbours on their smallest, until only stars are left.
     The number of rounds grows with the logarithm of the longest path; the
-    edges never become more, and all grouping is by sums, so hubs need no care.
+    edges never become more.  Grouping combines a hub's edges before the
+    shuffle; the joins have one row per node on one side, so the adaptive skew
+    join can split a large hub's edges over tasks.
     Loops and repeated edges are harmless; each round is written to the shared
     checkpoint folder.
     """
