@@ -52,6 +52,7 @@ def with_results(
         finally:
             if finish is not None:
                 finish()
+            pa.default_memory_pool().release_unused()  # the worker may idle while others need the memory
 
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row")).mapInArrow(run, schema)
 
