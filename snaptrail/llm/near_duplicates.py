@@ -8,11 +8,14 @@
    goes back neighbour by neighbour until the shared prefix is shorter than the
    depth at which a pair at the threshold is found in some tree with
    probability ``RECALL``, or ``NEIGHBOURS`` texts have been compared.
-3. Neighbours with alike signatures join clusters.  Within a cluster all pairs
-   are verified on their exact shingle sets, in blocks of bounded size, which
-   also finds the links that the bounded search passed over.  Only the number
-   of links of each text and a spanning forest leave a block, never all pairs.
-4. Verified links connect texts to classes.
+   Neighbours with alike signatures join clusters.
+3. Texts that share a prefix of that depth but still belong to different
+   clusters are then all compared, however many share it: those outside the
+   prefix's largest cluster meet every other one, in blocks of bounded size.
+4. Within a cluster all pairs are verified on their exact shingle sets, in
+   blocks as well.  Only the number of links of each text and a spanning forest
+   leave a block, never all pairs.
+5. Verified links connect texts to classes.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +44,8 @@ COMPARED = 96
 DEVIATIONS = 4.0
 # Texts of one cluster that meet in one block.
 BLOCK = 256
+# Signatures on either side of a block in which texts of different clusters meet.
+SIGNATURE_BLOCK = 2048
 
 _HASHES = TREES * DEPTH
 _FACTORS = mix(np.arange(1, _HASHES + COMPARED + 1, dtype=np.uint64)) | np.uint64(1)
@@ -127,6 +132,40 @@ def _neighbour_links(depth: int, alike: float):
     return run
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows that agree in the first three columns, which come in sorted order."""
+    held: list[tuple] = []
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            for row in zip(*[c.to_pylist() for c in batch.slice(at, 500).columns]):
+                if held and held[-1][:3] != row[:3]:
+                    yield held
+                    held = []
+                held.append(row)
+    if held:
+        yield held
+
+
+def _cluster_links(alike: float):
+    """Links between clusters with alike texts; rows ``(prefix, block_a, block_b, outside, cluster, sign)``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _blocks(batches):
+            outside = np.array([r[3] for r in rows])
+            cluster = np.array([r[4] for r in rows], dtype=np.int64)
+            sign = np.frombuffer(b"".join([r[5] for r in rows]), np.uint8).reshape(len(rows), -1)
+            others, other_sign, groups = cluster[~outside], sign[~outside], _Forest()
+            for own, own_sign in zip(cluster[outside].tolist(), sign[outside]):
+                near = np.flatnonzero(others != own)
+                near = near[(other_sign[near] == own_sign).mean(axis=1) >= alike]
+                for other in np.unique(others[near]).tolist():
+                    groups.join(own, other)
+            links = np.array(groups.links, dtype=np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+    return run
+
+
 def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which pairs of shingle sets are at least as similar as the threshold, as a square matrix."""
     n, sizes = len(sets), np.array([len(s) for s in sets], dtype=np.float64)
@@ -171,27 +210,15 @@ def _verify(threshold: float):
         return nodes, links.tolist(), groups.links
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def done(rows: list[tuple]) -> pa.RecordBatch:
+        for rows in _blocks(batches):
             nodes, links, joins = block(rows)
             a = nodes + [x for x, _ in joins]
             b = [None] * len(nodes) + [y for _, y in joins]
             n = links + [0] * len(joins)
-            return pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(n, pa.int64())], names=["a", "b", "links"]
             )
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                for row in zip(*[c.to_pylist() for c in batch.slice(at, 500).columns]):
-                    if held and held[-1][:3] != row[:3]:
-                        yield done(held)
-                        held = []
-                    held.append(row)
-        if held:
-            yield done(held)
-
     return run
 
 
@@ -209,6 +236,60 @@ def _one_text_per_id(plain: DataFrame, single: DataFrame) -> DataFrame:
     return known.join(repeated, "doc_id", "left_anti").unionByName(one)
 
 
+def _labels(signs: DataFrame, *keep: str) -> DataFrame:
+    """Each text's label in every trie, with the bytes by which signatures are compared."""
+    tree, width = F.col("tree"), 2 * DEPTH
+    return signs.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
+        F.concat(F.unhex(F.lpad(F.hex(tree), 2, "0")), F.substring("sign", tree * width + 1, F.lit(width))).alias("label"),
+        # One byte of each hash is enough to compare signatures.
+        F.concat(
+            F.unhex(F.regexp_replace(F.hex(F.substring("sign", 1, 2 * _HASHES)), "..(..)", "$1")),
+            F.substring("sign", 2 * _HASHES + 1, COMPARED),
+        ).alias("sign"),
+        "node",
+        *keep,
+    )
+
+
+def _join_clusters(signs: DataFrame, clusters: DataFrame, depth: int, alike: float) -> DataFrame:
+    """``clusters``, joined where texts of different ones share a prefix of a trie and have alike signatures."""
+    partitions = int(signs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = signs.join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
+    prefix = F.xxhash64(F.substring("label", 1, 1 + 2 * depth)).alias("prefix")
+    sharing = _labels(tagged, "cluster").select(prefix, "node", "cluster")
+    mixed = sharing.groupBy("prefix").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low != high")
+    members = sharing.join(mixed.select("prefix"), "prefix").checkpoint()
+    if members.isEmpty():
+        return clusters
+
+    parts = members.groupBy("prefix", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("prefix").agg(F.sum("n").alias("size"), F.max(F.struct("n", "cluster")).alias("main"))
+    placed = members.join(largest, "prefix").select(
+        "prefix",
+        "node",
+        "cluster",
+        (F.col("cluster") != F.col("main.cluster")).alias("outside"),
+        F.ceil(F.col("size") / SIGNATURE_BLOCK).alias("blocks_a"),
+        F.ceil((F.col("size") - F.col("main.n")) / SIGNATURE_BLOCK).alias("blocks_b"),
+    )
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
+
+    visited = placed.select("prefix", own("blocks_a").alias("a"), every("blocks_b").alias("b"), F.lit(False).alias("outside"), "node", "cluster")
+    visitors = placed.where("outside").select("prefix", every("blocks_a").alias("a"), own("blocks_b").alias("b"), "outside", "node", "cluster")
+    compared = _labels(signs).where(F.substring("label", 1, 1) == F.unhex(F.lit("00"))).select("node", "sign")
+    rows = visited.union(visitors).join(compared, "node").select("prefix", "a", "b", "outside", "cluster", "sign")
+    keys = ["prefix", "a", "b"]
+    links = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).mapInArrow(_cluster_links(alike), "a long, b long").checkpoint()
+    if links.isEmpty():
+        return clusters
+    return connected_components(clusters.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, recall: float = RECALL
 ) -> DataFrame:
@@ -242,20 +323,11 @@ def near_duplicates(
         .agg(F.min("sign").alias("sign"))
         .checkpoint()
     )
-    tree, width = F.col("tree"), 2 * DEPTH
-    labels = signs.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
-        F.concat(F.unhex(F.lpad(F.hex(tree), 2, "0")), F.substring("sign", tree * width + 1, F.lit(width))).alias("label"),
-        # One byte of each hash is enough to compare signatures.
-        F.concat(
-            F.unhex(F.regexp_replace(F.hex(F.substring("sign", 1, 2 * _HASHES)), "..(..)", "$1")),
-            F.substring("sign", 2 * _HASHES + 1, COMPARED),
-        ).alias("sign"),
-        "node",
-    )
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tries = labels.repartitionByRange(partitions, "label", "node").sortWithinPartitions("label", "node")
-    neighbours = tries.mapInArrow(_neighbour_links(prefix_depth(threshold, recall), least_alike(threshold)), "a long, b long")
-    clusters = connected_components(neighbours)
+    depth, alike = prefix_depth(threshold, recall), least_alike(threshold)
+    tries = _labels(signs).repartitionByRange(partitions, "label", "node").sortWithinPartitions("label", "node")
+    neighbours = tries.mapInArrow(_neighbour_links(depth, alike), "a long, b long")
+    clusters = _join_clusters(signs, connected_components(neighbours), depth, alike)
 
     size = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = clusters.join(size, "component").join(copies, "node")

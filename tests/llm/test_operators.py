@@ -117,6 +117,17 @@ def test_crowd_that_shares_half_its_text_forms_no_cluster(spark):
     assert all(found[i]["class_id"] == i % 5000 and found[i]["n_links"] == (i % 5000 < 40) for i in found)
 
 
+def test_crowd_between_two_similar_texts_hides_no_link(spark, monkeypatch):
+    """Made-up texts share each prefix with many others, so most partners aren't the nearest neighbour."""
+    monkeypatch.setattr("snaptrail.llm.near_duplicates.NEIGHBOURS", 1)
+    monkeypatch.setattr("snaptrail.llm.near_duplicates.SIGNATURE_BLOCK", 16, raising=False)
+    shared = prose(6, 160)
+    own = {i: shared + " " + prose(100 + i, 100) for i in range(600)}
+    rows = [*own.items()] + [(5000 + i, own[i] + " " + prose(9000 + i, 62)) for i in range(100)]
+    found = {r["doc_id"]: r for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in found if (found[i]["class_id"], found[i]["n_links"]) != (i % 5000, int(i % 5000 < 100))] == []
+
+
 def test_marked_passages_match_a_plain_scan(spark, docs, texts, nothing):
     items = [(1, " ".join(texts[0].split()[5:30])), (2, "one two"), (3, None), (4, ""), (None, texts[3]), (10, "two one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
