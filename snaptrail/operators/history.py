@@ -223,11 +223,20 @@ def validity_intervals(
     version: str,
     tiebreak: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Distinct rows with ``valid_from``, ``valid_to`` (next row's version) and ``is_current``."""
-    distinct = df.dropDuplicates()
-    hist = split_history(distinct, key, version, tiebreak)
+    """Distinct rows with ``valid_from``, ``valid_to`` (next row's version) and ``is_current``.
+
+    Copies follow one another in history order, so the last one of each row is
+    found by the window that also finds the next row; the log is shuffled once.
+    """
+    ties = tiebreak_columns(df, key, version)
+    if tiebreak is not None:  # copies must stay neighbours
+        ties = [*tiebreak, *[c for c in ties if c not in tiebreak]]
+    hist = split_history(df, key, version, ties)
+    w = hist.piece_window()
+    up_to_copies = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    hist.rows = hist.rows.withColumn("__last_copy", F.row_number().over(w) == up_to_copies)
     n = with_neighbours(hist, [version], previous=False, following=True)
-    return n.select(
+    return n.where("__last_copy").select(
         *df.columns,
         F.col(version).alias("valid_from"),
         F.when(F.col("__has_next"), F.col(f"__next_{version}")).alias("valid_to"),

@@ -46,3 +46,10 @@ def test_delivered_lines_are_numbered_without_a_shuffle_of_the_lines(spark, tmp_
 
     text = plan(read_status_files(spark, str(tmp_path)))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_intervals_shuffle_whole_rows_once(spark, sf001):
+    from snaptrail.plans.flights import snapshot_validity_intervals
+
+    text = plan(snapshot_validity_intervals(spark.read.parquet(f"{sf001}/flight_snapshots.parquet")))
+    assert text.count("Exchange hashpartitioning") == 1
