@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptrail.operators.dimensions import small_enough_to_broadcast
+
+# Hashes of repeated rows up to this many are broadcast.
+MARK_BROADCAST_ROWS = 5_000_000
+
 
 def varying_within_key(df: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """Keys (NULL one group) where a column meant to be constant has over one distinct non-NULL value.
@@ -30,11 +35,18 @@ def order_violations(df: DataFrame, earlier: str, later: str) -> DataFrame:
 def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Each distinct row occurring twice or more, with its number of copies.
 
-    Grouping by every column treats NULL as equal to NULL.
+    Rows are first counted by a hash, which takes far less memory than whole
+    rows.  Only rows whose hash repeats are then grouped by every column, which
+    treats NULL as equal to NULL.
     """
     cols = df.columns
+    marked = df.withColumn("__mark", F.xxhash64(*cols))
+    marks = marked.groupBy("__mark").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__mark")
+    if small_enough_to_broadcast(marks, MARK_BROADCAST_ROWS):
+        marks = F.broadcast(marks)
     return (
-        df.groupBy(*cols)
+        marked.join(marks, "__mark", "left_semi")
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).cast("bigint").alias(count_name))
         .where(F.col(count_name) > 1)
     )

@@ -53,3 +53,8 @@ def test_intervals_shuffle_whole_rows_once(spark, sf001):
 
     text = plan(snapshot_validity_intervals(spark.read.parquet(f"{sf001}/flight_snapshots.parquet")))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_repeats_are_counted_by_hash_before_whole_rows_are_grouped(spark, sf001):
+    text = plan(jobs.repeated_snapshot_rows(spark, sf001))
+    assert "BroadcastHashJoin" in text and "hashpartitioning(__mark" in text
