@@ -53,9 +53,13 @@ def _snapshots(df: DataFrame) -> DataFrame:
     return df.select(*SNAPSHOT_COLUMNS)
 
 
-def latest_state(flights: DataFrame) -> DataFrame:
-    """Each flight's latest snapshot, whole, with the fifteen snapshot columns."""
-    return latest_per_key(_snapshots(flights), KEY, VERSION)
+def latest_state(flights: DataFrame, reduced: bool = False) -> DataFrame:
+    """Each flight's latest snapshot, whole, with the fifteen snapshot columns.
+
+    With ``reduced``, here and in the reports below, ``flights`` is a stored
+    latest state, which needs no further reduction.
+    """
+    return _snapshots(flights) if reduced else latest_per_key(_snapshots(flights), KEY, VERSION)
 
 
 def with_country(latest: DataFrame, airports: DataFrame) -> DataFrame:
@@ -106,8 +110,10 @@ def updated_before_created(flights: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- latest state
 
 
-def latest_flights(flights: DataFrame) -> DataFrame:
+def latest_flights(flights: DataFrame, reduced: bool = False) -> DataFrame:
     """Newest whole row of each flight, with ``rn`` always 1."""
+    if reduced:
+        return _snapshots(flights).withColumn("rn", F.lit(1).cast("bigint"))
     return latest_per_key(_snapshots(flights), KEY, VERSION, rank_column="rn")
 
 
@@ -122,9 +128,9 @@ REPAIRED_ARRIVALS = {
 }
 
 
-def effective_departures(flights: DataFrame) -> DataFrame:
+def effective_departures(flights: DataFrame, reduced: bool = False) -> DataFrame:
     """Latest state with departure times repaired from the schedule and creation time."""
-    return fill_from(latest_flights(flights), REPAIRED_DEPARTURES).select(
+    return fill_from(latest_flights(flights, reduced), REPAIRED_DEPARTURES).select(
         KEY,
         "local_departure",
         "effective_local_departure",
@@ -135,10 +141,10 @@ def effective_departures(flights: DataFrame) -> DataFrame:
     )
 
 
-def effective_times(flights: DataFrame) -> DataFrame:
+def effective_times(flights: DataFrame, reduced: bool = False) -> DataFrame:
     """Latest state with departure and arrival times repaired; arrival never uses departure."""
     repaired = REPAIRED_DEPARTURES | REPAIRED_ARRIVALS
-    return fill_from(latest_state(flights), repaired).select(
+    return fill_from(latest_state(flights, reduced), repaired).select(
         KEY,
         "local_departure",
         "local_actual_departure",
@@ -150,47 +156,47 @@ def effective_times(flights: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_state(flights: DataFrame) -> DataFrame:
+def seasonal_state(flights: DataFrame, reduced: bool = False) -> DataFrame:
     """Latest state with ``season_year``, the season of the scheduled departure."""
-    return with_season(latest_state(flights), scheduled_departure())
+    return with_season(latest_state(flights, reduced), scheduled_departure())
 
 
 # ------------------------------------------------------------------ reports
 
 
-def flights_by_status(flights: DataFrame) -> DataFrame:
+def flights_by_status(flights: DataFrame, reduced: bool = False) -> DataFrame:
     """Latest flights counted by arrival status, NULL a group."""
-    latest = latest_state(flights)
+    latest = latest_state(flights, reduced)
     out = group_summary(latest, ["arrival_status"], COUNT)
     return out.orderBy(F.asc_nulls_last("arrival_status"))
 
 
-def flights_by_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def flights_by_country(flights: DataFrame, airports: DataFrame, reduced: bool = False) -> DataFrame:
     """Latest flights counted by departure country."""
-    joined = with_country(latest_state(flights), airports)
+    joined = with_country(latest_state(flights, reduced), airports)
     out = group_summary(joined, ["country"], COUNT, count_of=KEY)
     return out.orderBy(F.desc(COUNT), F.asc_nulls_last("country"))
 
 
-def delay_by_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def delay_by_country(flights: DataFrame, airports: DataFrame, reduced: bool = False) -> DataFrame:
     """Per departure country: latest flights and their mean arrival delay."""
-    joined = with_country(latest_state(flights), airports)
+    joined = with_country(latest_state(flights, reduced), airports)
     out = group_summary(
         joined, ["country"], COUNT, count_of=KEY, mean_of="delay_mins", mean_name=MEAN_DELAY
     )
     return out.orderBy(F.desc_nulls_last(MEAN_DELAY), F.asc_nulls_last("country"))
 
 
-def status_by_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def status_by_country(flights: DataFrame, airports: DataFrame, reduced: bool = False) -> DataFrame:
     """Latest flights counted by departure country and arrival status, pairs present only."""
-    joined = with_country(latest_state(flights), airports)
+    joined = with_country(latest_state(flights, reduced), airports)
     out = group_summary(joined, ["country", "arrival_status"], COUNT, count_of=KEY)
     return out.orderBy(F.asc_nulls_last("country"), F.asc_nulls_last("arrival_status"))
 
 
-def delay_by_country_season(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def delay_by_country_season(flights: DataFrame, airports: DataFrame, reduced: bool = False) -> DataFrame:
     """Per departure country and season of the scheduled departure: count and mean delay."""
-    joined = with_country(seasonal_state(flights), airports)
+    joined = with_country(seasonal_state(flights, reduced), airports)
     out = group_summary(
         joined, ["country", "season_year"], COUNT, mean_of="delay_mins", mean_name=MEAN_DELAY
     )
@@ -342,9 +348,9 @@ def with_identifier_check(rows: DataFrame) -> DataFrame:
     return flag_consistency(split_key(rows, KEY, ID_TOKENS), pairs, "is_consistent")
 
 
-def identifier_consistency(flights: DataFrame) -> DataFrame:
+def identifier_consistency(flights: DataFrame, reduced: bool = False) -> DataFrame:
     """Latest rows with the five identifier tokens and a 0/1 agreement flag."""
-    return with_identifier_check(latest_state(flights)).select(
+    return with_identifier_check(latest_state(flights, reduced)).select(
         KEY,
         "airline_code",
         "departure_airport",
@@ -357,20 +363,20 @@ def identifier_consistency(flights: DataFrame) -> DataFrame:
     )
 
 
-def inconsistent_flights(flights: DataFrame) -> DataFrame:
-    return identifier_consistency(flights).where(F.col("is_consistent") == 0)
+def inconsistent_flights(flights: DataFrame, reduced: bool = False) -> DataFrame:
+    return identifier_consistency(flights, reduced).where(F.col("is_consistent") == 0)
 
 
-def inconsistent_flight_count(flights: DataFrame) -> DataFrame:
+def inconsistent_flight_count(flights: DataFrame, reduced: bool = False) -> DataFrame:
     """Number of latest rows that disagree with their identifier; always one row."""
-    return inconsistent_flights(flights).agg(
+    return inconsistent_flights(flights, reduced).agg(
         F.count(F.lit(1)).cast("bigint").alias("total_vuelos_no_consistentes")
     )
 
 
-def inconsistent_by_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+def inconsistent_by_airline(flights: DataFrame, airlines: DataFrame, reduced: bool = False) -> DataFrame:
     """Inconsistent latest rows counted by the airline name of their ``airline_code``."""
-    joined = enrich(inconsistent_flights(flights), airlines, "airline_code", "airline_code", [("name", "name")])
+    joined = enrich(inconsistent_flights(flights, reduced), airlines, "airline_code", "airline_code", [("name", "name")])
     out = group_summary(joined, ["name"], "total_vuelos_no_consistentes")
     return out.orderBy(F.desc("total_vuelos_no_consistentes"), F.asc_nulls_last("name"))
 

@@ -41,18 +41,18 @@ def _analyses(log: DataFrame, latest: DataFrame, airports: DataFrame, airlines:
         "two_snapshot_flights": lambda: flights.two_snapshot_flights(log),
         "created_at_conflicts": lambda: flights.created_at_conflicts(log),
         "updated_before_created": lambda: flights.updated_before_created(log),
-        "latest_flights": lambda: flights.latest_flights(latest),
-        "effective_departures": lambda: flights.effective_departures(latest),
-        "effective_times": lambda: flights.effective_times(latest),
-        "flights_by_status": lambda: flights.flights_by_status(latest),
-        "flights_by_country": lambda: flights.flights_by_country(latest, airports),
-        "delay_by_country": lambda: flights.delay_by_country(latest, airports),
-        "status_by_country": lambda: flights.status_by_country(latest, airports),
-        "delay_by_country_season": lambda: flights.delay_by_country_season(latest, airports),
+        "latest_flights": lambda: flights.latest_flights(latest, reduced=True),
+        "effective_departures": lambda: flights.effective_departures(latest, reduced=True),
+        "effective_times": lambda: flights.effective_times(latest, reduced=True),
+        "flights_by_status": lambda: flights.flights_by_status(latest, reduced=True),
+        "flights_by_country": lambda: flights.flights_by_country(latest, airports, reduced=True),
+        "delay_by_country": lambda: flights.delay_by_country(latest, airports, reduced=True),
+        "status_by_country": lambda: flights.status_by_country(latest, airports, reduced=True),
+        "delay_by_country_season": lambda: flights.delay_by_country_season(latest, airports, reduced=True),
         "update_cadence_by_airport": lambda: flights.update_cadence_by_airport(log, airports),
-        "identifier_consistency": lambda: flights.identifier_consistency(latest),
-        "inconsistent_flight_count": lambda: flights.inconsistent_flight_count(latest),
-        "inconsistent_by_airline": lambda: flights.inconsistent_by_airline(latest, airlines),
+        "identifier_consistency": lambda: flights.identifier_consistency(latest, reduced=True),
+        "inconsistent_flight_count": lambda: flights.inconsistent_flight_count(latest, reduced=True),
+        "inconsistent_by_airline": lambda: flights.inconsistent_by_airline(latest, airlines, reduced=True),
     }
 
 
@@ -62,7 +62,7 @@ def flight_report_run(
     """Write all seventeen flight analyses under ``out_dir/<name>``; one row per analysis with its row count.
 
     The latest state is computed and stored once, and the analyses of latest
-    rows read that table instead of reducing the whole log again.
+    rows read that table as it is instead of reducing any rows again.
     """
     latest = VersionedTable(spark, f"{out_dir}/_latest_state").write(flights.latest_state(log))
     counts = []

@@ -58,3 +58,12 @@ def test_intervals_shuffle_whole_rows_once(spark, sf001):
 def test_repeats_are_counted_by_hash_before_whole_rows_are_grouped(spark, sf001):
     text = plan(jobs.repeated_snapshot_rows(spark, sf001))
     assert "BroadcastHashJoin" in text and "hashpartitioning(__mark" in text
+
+
+def test_reports_over_a_stored_latest_state_reduce_nothing(spark, sf001):
+    from snaptrail.plans import runs
+
+    tables = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("flight_snapshots", "flight_snapshots", "airports", "airlines")]
+    built = runs._analyses(*tables)
+    for name in ("latest_flights", "effective_times", "delay_by_country_season", "inconsistent_by_airline"):
+        assert "Window" not in plan(built[name]())
