@@ -73,8 +73,17 @@ def classify_delivery(
 
 
 def upsert_latest(state: DataFrame, delivery: DataFrame, key: str, version: str) -> DataFrame:
-    """Latest row per key over the stored state and the delivery; older rows change nothing."""
-    return latest_per_key(state.unionByName(delivery.select(*state.columns)), key, version)
+    """Latest row per key over the stored state and the delivery; older rows change nothing.
+
+    ``state`` has one row per key.  Those of keys that the delivery lacks stay as they are, without a shuffle.
+    """
+    fresh = delivery.select(*state.columns)
+    keys = fresh.select(F.col(key).alias("__tk")).distinct()
+    if small_enough_to_broadcast(keys, KEY_BROADCAST_ROWS):
+        keys = F.broadcast(keys)
+    same = state[key].eqNullSafe(keys["__tk"])
+    merged = latest_per_key(state.join(keys, same, "left_semi").unionByName(fresh), key, version)
+    return state.join(keys, same, "left_anti").unionByName(merged)
 
 
 def state_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -84,10 +84,15 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def tied_latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
     """Non-NULL keys whose greatest non-NULL version is carried by two or more distinct rows.
 
-    Distinct rows are counted per (key, version) and the greatest version per
-    key is then taken with its count, two map-side-combined aggregations.
+    Rows are told apart by a 64-bit hash.  The greatest and the smallest hash
+    among a key's rows of its greatest version differ if there are two such
+    rows, so only keys, versions and hashes are shuffled.
     """
-    dated = df.where(F.col(key).isNotNull() & F.col(version).isNotNull()).dropDuplicates()
-    per_version = dated.groupBy(key, version).agg(F.count(F.lit(1)).alias("__rows"))
-    top = per_version.groupBy(key).agg(F.max(F.struct(F.col(version), F.col("__rows"))).alias("__top"))
-    return top.where(F.col("__top.__rows") > 1).select(key)
+    # The hash itself skips NULLs, so it also covers where they stand.
+    mark = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    dated = df.where(F.col(key).isNotNull() & F.col(version).isNotNull()).select(key, version, mark.alias("__mark"))
+    top = dated.groupBy(key).agg(
+        F.max(F.struct(version, "__mark")).getField("__mark").alias("__greatest"),
+        F.max(F.struct(F.col(version), F.bitwise_not("__mark").alias("__not"))).getField("__not").alias("__not_smallest"),
+    )
+    return top.where(F.col("__greatest") != F.bitwise_not("__not_smallest")).select(key)

@@ -73,8 +73,13 @@ def _known(latest: DataFrame, dim: DataFrame, column: str, dim_key: str, flag: s
     return enrich(latest, keys, column, "__code", [(flag, flag)])
 
 
-def quality_audit_report(flights: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
-    """One row per check with its number of failing rows or flights; all nine always present."""
+def quality_audit_report(
+    flights: DataFrame, airports: DataFrame, airlines: DataFrame, state: DataFrame | None = None
+) -> DataFrame:
+    """One row per check with its number of failing rows or flights; all nine always present.
+
+    ``state`` is the latest state of ``flights`` where it is stored already.
+    """
     rows = flights.select(*SNAPSHOT_COLUMNS)
     row_checks = rows.agg(
         F.count_if(F.col(VERSION) < F.col("created_at")).alias("updated_before_created"),
@@ -84,8 +89,8 @@ def quality_audit_report(flights: DataFrame, airports: DataFrame, airlines: Data
     conflicts = varying_within_key(rows, KEY, "created_at", "n").agg(F.count(F.lit(1)).alias("created_at_conflicts"))
     ties = tied_latest_versions(rows, KEY, VERSION).agg(F.count(F.lit(1)).alias("tied_versions"))
 
-    latest = latest_state(rows)
-    latest = _known(latest, airlines, "airline_code", "airline_code", "__airline_known")
+    current = latest_state(rows) if state is None else state.select(*SNAPSHOT_COLUMNS)
+    latest = _known(current, airlines, "airline_code", "airline_code", "__airline_known")
     latest = _known(latest, airports, "departure_airport", "airport_code", "__airport_known")
     latest_checks = latest.agg(
         F.count_if(F.col("airline_code").isNotNull() & F.col("__airline_known").isNull()).alias("unknown_airline"),
@@ -94,7 +99,7 @@ def quality_audit_report(flights: DataFrame, airports: DataFrame, airlines: Data
         ),
     )
     inconsistent = (
-        identifier_consistency(rows)
+        identifier_consistency(current, reduced=True)
         .where(F.col("is_consistent") == 0)
         .agg(F.count(F.lit(1)).alias("inconsistent_identifier"))
     )
@@ -110,9 +115,7 @@ def quality_audit_report(flights: DataFrame, airports: DataFrame, airlines: Data
         checks(conflicts, ["created_at_conflicts"]),
         checks(row_checks, ["updated_before_created", "null_identifier", "null_updated_at"]),
         checks(
-            rows.groupBy(*SNAPSHOT_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("__n"))
-            .agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("repeated_rows")),
+            repeated_rows(rows, "__n").agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("repeated_rows")),
             ["repeated_rows"],
         ),
         checks(ties, ["tied_versions"]),

@@ -94,6 +94,6 @@ def daily_load(
     extended = delivery.extend_history(spark, f"{out_dir}/history", history, new_rows)
     state = delivery.upsert_latest_state(spark, f"{out_dir}/latest_state", history, new_rows)
     VersionedTable(spark, f"{out_dir}/quality_audit_report").write(
-        audit.quality_audit_report(extended, airports, airlines)
+        audit.quality_audit_report(extended, airports, airlines, state)
     )
     return state

@@ -67,3 +67,21 @@ def test_reports_over_a_stored_latest_state_reduce_nothing(spark, sf001):
     built = runs._analyses(*tables)
     for name in ("latest_flights", "effective_times", "delay_by_country_season", "inconsistent_by_airline"):
         assert "Window" not in plan(built[name]())
+
+
+def test_merging_a_delivery_leaves_other_states_unshuffled(spark):
+    """Made-up states; the one whose key the delivery lacks passes by the window."""
+    from snaptrail.operators.merge import upsert_latest
+
+    state = spark.createDataFrame([("a", 1, "x"), ("b", 1, "x"), (None, 1, "x")], "k string, v int, s string")
+    merged = upsert_latest(state, spark.createDataFrame([("a", 2, "y"), (None, 0, "y"), ("c", 1, "y")], state.schema), "k", "v")
+    assert {tuple(r) for r in merged.collect()} == {("a", 2, "y"), ("b", 1, "x"), (None, 1, "x"), ("c", 1, "y")}
+    assert "LeftAnti" in plan(merged)
+
+
+def test_tied_rows_that_differ_by_the_place_of_a_null_count(spark):
+    from snaptrail.operators.quality import tied_latest_versions
+
+    rows = [("a", 1, 5, None), ("a", 1, None, 5), ("b", 1, 5, None), ("b", 1, 5, None), ("c", 1, 5, 5), ("c", 1, 6, 5), ("c", 2, 5, 5)]
+    ties = tied_latest_versions(spark.createDataFrame(rows, "k string, v int, x int, y int"), "k", "v")
+    assert [r["k"] for r in ties.collect()] == ["a"]
