@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from snaptrail.sources.sinks import shared_dir
 
 # Text handed to one call at most, so that memory doesn't follow the batch size.
-CALL_BYTES = 16_000_000
+CALL_BYTES = 4_000_000
 
 
 def _parts(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[int, int]]:

@@ -78,7 +78,7 @@ class WordEncoder:
         self.apart: dict[tuple[int, int], bool] = {}
         self.whole: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
         kept = ("ids", "names", "special", "split", "merged", "made", "lengths", "letters")
@@ -180,17 +180,16 @@ class WordEncoder:
         """Per text its token ids as little-endian 32-bit integers, and the decoded text."""
         if len(self.known) > KEPT or len(self.words) > KEPT:
             self.forget()
-        self.known |= {_SPECIAL + text: (np.array([i], "<u4").tobytes(), text) for text, i in self.special.items()}
+        self.known |= {_SPECIAL + text: np.array([i], "<u4").tobytes() for text, i in self.special.items()}
         chunks = [self._chunks(t or "") for t in texts]
         new = {c: self.pieces.findall(c) for c in set().union(*chunks) if c not in self.known}
         self.encode_words({w for w in set().union(*new.values()) if w not in self.words})
         for chunk, words in new.items():
-            ids = b"".join([self.words[w] for w in words])
-            self.known[chunk] = (ids, " ".join([self.names[i] for i in np.frombuffer(ids, "<u4").tolist()]))
+            self.known[chunk] = b"".join([self.words[w] for w in words])
         out = []
         for own in chunks:
-            found = [self.known[c] for c in own]
-            out.append((b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[1]])))
+            ids = b"".join([self.known[c] for c in own])
+            out.append((ids, " ".join([self.names[i] for i in np.frombuffer(ids, "<u4").tolist()])))
         return out
 
 

@@ -7,12 +7,14 @@ import os
 import pickle
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from snaptrail.llm import backoff, scaled_sketch
@@ -25,7 +27,8 @@ from snaptrail.llm.language import identify
 from snaptrail.llm.near_duplicates import _join_clusters, _neighbour_links, _sign, least_alike, near_duplicates
 from snaptrail.llm.packing import PATTERN, best_fit, pack_tokens, read_ranks
 from snaptrail.llm.page_difference import common_lines, main_texts, page_lines
-from snaptrail.llm.trie_bpe import encode_texts
+from snaptrail.llm.rows import with_results
+from snaptrail.llm.trie_bpe import WordEncoder, encode_texts
 from snaptrail.llm.url_rules import judge_urls
 from snaptrail.llm.words import find_words, text_bytes
 
@@ -371,6 +374,28 @@ def test_tokens_equal_the_tokenizers_library(spark, docs, texts, nothing):
     assert encode_texts(nothing, path).count() == 0
 
 
+def test_kept_encodings_take_little_memory():
+    """Words made up for the test; each has a text of its own when decoded, which isn't kept."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    choose = random.Random(10)
+    chunks = {"".join(choose.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(10_000)}
+    tracemalloc.start()
+    encoder.encode([" ".join(sorted(chunks))])
+    held = tracemalloc.get_traced_memory()[0]
+    encoder.known = {}
+    freed = held - tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert freed < 80 * len(chunks)
+
+
+def test_large_texts_are_computed_in_small_parts(spark):
+    large = spark.range(12).coalesce(1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    size = T.StructType([T.StructField("size", T.LongType())])
+    rows = with_results(large, "text", lambda texts: [pa.array([texts.nbytes] * len(texts))], size).select("found.size").collect()
+    assert len(rows) == 12 and max(r["size"] for r in rows) < 5_000_000
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
