@@ -28,6 +28,8 @@ from snaptrail.llm.rows import with_results
 
 # Encodings that a task keeps for its next texts; beyond that it starts afresh.
 KEPT = 300_000
+# Texts that are cut into words at once.
+AT_ONCE = 250
 
 _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _NOT_WHITE = regex.compile("[\x1c-\x1f]")  # str.split() takes these for white space, the tokenizer does not
@@ -212,8 +214,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         ids, decoded = [], []
-        for a in range(0, len(texts), 1000):
-            for i, d in shared.value.encode(texts.slice(a, 1000).to_pylist()):
+        for a in range(0, len(texts), AT_ONCE):
+            for i, d in shared.value.encode(texts.slice(a, AT_ONCE).to_pylist()):
                 ids.append(i)
                 decoded.append(d)
         return [pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
