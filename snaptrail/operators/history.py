Snapshot gaps: sum the gaps and count the flights in one pass

Symptom: flight_report_run read and shuffled the whole log twice to report the mean gap between snapshots per airport.
Evidence: on 0.01 GB the run read 3,700,071 rows and wrote 53 MB of shuffle; one stage summed gaps, a second one sorted the same rows again to count flights, and both carried all 15 columns.
Fix: gaps are summed per flight and airport first, which leaves one row per flight to count. Ties are broken no further than the last column that is kept, so the other columns are not read.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2262 -> 1771 s, shuffle 6.21 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 7.11 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8470 -> 6787 s, shuffle 37.34 -> 16.37 GB, spill 0.00 -> 0.00 GB, read 49.70 -> 41.87 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2352 -> 1835 s, shuffle 7.11 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 6.89 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -38,8 +38,15 @@ def version_gap_pairs(
 
     Columns: ``keep``, the version, ``previous_<version>`` and ``__w``, the
     number of input rows the line stands for.  The gap is left to the caller.
+
+    Ties are broken no further than the last kept column: rows that agree up to
+    there give the same pairs in any order, so the later columns stay unread.
     """
-    hist = split_history(df, key, version, tiebreak)
+    ties = tiebreak_columns(df, key, version) if tiebreak is None else list(tiebreak)
+    kept = [c for c in keep if c not in (key, version)]
+    if set(kept) <= set(ties):
+        ties = ties[: max((ties.index(c) + 1 for c in kept), default=0)]
+    hist = split_history(df.select(*dict.fromkeys([key, version, *ties, *kept])), key, version, ties)
     n = with_neighbours(hist, [version])
     prev = f"__prev_{version}"
     cols = list(dict.fromkeys([*keep, version]))
@@ -80,27 +87,18 @@ def gap_summary(
 ) -> DataFrame:
     """Per group of weighted gap pairs: distinct non-NULL keys and the mean gap, rounded half up.
 
-    The mean pools every gap of the group; NULL gaps are skipped.
+    The mean pools every gap of the group; NULL gaps are skipped.  Gaps are
+    summed per key first, which leaves one row per key to count.
     """
     gap = micros_between(f"previous_{version}", version)
     w = F.col(WEIGHT)
-    sums = pairs.groupBy(*by).agg(
+    per_key = pairs.groupBy(*by, key).agg(
         F.sum(F.when(gap.isNotNull(), gap.cast("decimal(38,0)") * w)).alias("__s"),
         F.sum(F.when(gap.isNotNull(), w)).alias("__n"),
     )
-    keys = (
-        pairs.where(F.col(key).isNotNull())
-        .select(*by, key)
-        .distinct()
-        .groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("__k"))
-    )
-    joined = sums.join(keys, on=[sums[c].eqNullSafe(keys[c]) for c in by], how="left")
-    mean = _floor_div_half_up(F.col("__s"), F.col("__n"))
-    return joined.select(
-        *[sums[c] for c in by],
-        F.coalesce(F.col("__k"), F.lit(0)).cast("bigint").alias(keys_name),
-        mean.alias(mean_name),
+    return per_key.groupBy(*by).agg(
+        F.count(key).cast("bigint").alias(keys_name),
+        _floor_div_half_up(F.sum("__s"), F.sum("__n")).alias(mean_name),
     )
 
 
