Report run: group the newest snapshots of each flight once

Symptom: flight_report_run read all columns of the log three times, for the latest state and for the flights with one and with two snapshots, and shuffled rows each time.
Evidence: on 0.08 GB three stages each read 3,025,303 rows and together wrote 200 MB of shuffle.
Fix: the last three snapshots of each flight hold all that these analyses need. They are found once, kept on the executors' disks during the run, and used by all three without another shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2262 -> 1771 s, shuffle 6.21 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 7.11 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8470 -> 6787 s, shuffle 37.34 -> 16.37 GB, spill 0.00 -> 0.00 GB, read 49.70 -> 41.87 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2352 -> 1835 s, shuffle 7.11 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 6.89 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -38,6 +38,15 @@ def latest_per_key(
     return ranked.withColumn(rank_column, F.col("__rn").cast("bigint")).drop("__rn")
 
 
+def newest_rows(df: DataFrame, key: str, version: str, rows: int) -> DataFrame:
+    """The last ``rows`` rows of each key in history order, or all of a key that has fewer.
+
+    As above, a task passes on at most that many rows of a key.
+    """
+    window = Window.partitionBy(key).orderBy(*newest_first(version, tiebreak_columns(df, key, version)))
+    return df.withColumn("__rn", F.row_number().over(window)).where(F.col("__rn") <= rows).drop("__rn")
+
+
 def with_latest_values(df: DataFrame, key: str, version: str, columns: Mapping[str, str]) -> DataFrame:
     """All rows, each with the given columns of its key's latest row under new names; rows with a NULL key get NULLs.
 

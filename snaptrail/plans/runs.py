@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from snaptrail.columns import SNAPSHOT_COLUMNS
+from snaptrail.columns import FLIGHT_KEY, FLIGHT_VERSION, SNAPSHOT_COLUMNS
+from snaptrail.operators.latest import newest_rows
 from snaptrail.plans import audit, delivery, flights
 from snaptrail.sources.feed import accepted_rows, quarantined_lines
 from snaptrail.sources.sinks import VersionedTable
@@ -32,13 +34,26 @@ REPORT_NAMES = [
     "inconsistent_by_airline",
 ]
 
+# Three rows of a flight tell whether it has one snapshot, two or more.
+NEWEST = 3
 
-def _analyses(log: DataFrame, latest: DataFrame, airports: DataFrame, airlines: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Each analysis over its cheapest correct input: the latest state is its own latest state."""
+
+def _analyses(
+    log: DataFrame,
+    latest: DataFrame,
+    airports: DataFrame,
+    airlines: DataFrame,
+    newest: DataFrame | None = None,
+) -> dict[str, Callable[[], DataFrame]]:
+    """Each analysis over its cheapest correct input: the latest state is its own latest state.
+
+    ``newest`` holds the last three snapshots of each flight where these are there to be reused.
+    """
+    few = log if newest is None else newest
     return {
         "flight_log_profile": lambda: flights.flight_log_profile(log),
-        "single_snapshot_flights": lambda: flights.single_snapshot_flights(log),
-        "two_snapshot_flights": lambda: flights.two_snapshot_flights(log),
+        "single_snapshot_flights": lambda: flights.single_snapshot_flights(few),
+        "two_snapshot_flights": lambda: flights.two_snapshot_flights(few),
         "created_at_conflicts": lambda: flights.created_at_conflicts(log),
         "updated_before_created": lambda: flights.updated_before_created(log),
         "latest_flights": lambda: flights.latest_flights(latest, reduced=True),
@@ -61,14 +76,21 @@ def flight_report_run(
 ) -> DataFrame:
     """Write all seventeen flight analyses under ``out_dir/<name>``; one row per analysis with its row count.
 
-    The latest state is computed and stored once, and the analyses of latest
-    rows read that table as it is instead of reducing any rows again.
+    The latest state is computed and
+    stored once, and the analyses of latest rows read that table as it is
+    instead of reducing any rows again.  The newest snapshots of each flight
+    are kept on the executors' disks during the run, already grouped by flight
+    for the latest state and the flights with one or two snapshots.
     """
-    latest = VersionedTable(spark, f"{out_dir}/_latest_state").write(flights.latest_state(log))
+    newest = newest_rows(log.select(*SNAPSHOT_COLUMNS), FLIGHT_KEY, FLIGHT_VERSION, NEWEST).persist(StorageLevel.DISK_ONLY)
     counts = []
-    for name, build in _analyses(log, latest, airports, airlines).items():
-        stored = VersionedTable(spark, f"{out_dir}/{name}").write(build())
-        counts.append((name, stored.count()))
+    try:
+        latest = VersionedTable(spark, f"{out_dir}/_latest_state").write(flights.latest_state(newest))
+        for name, build in _analyses(log, latest, airports, airlines, newest).items():
+            stored = VersionedTable(spark, f"{out_dir}/{name}").write(build())
+            counts.append((name, stored.count()))
+    finally:
+        newest.unpersist()
     schema = T.StructType([T.StructField("report_name", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)
 

@@ -1,4 +1,4 @@
-"""Update cadence: exact gaps from one pass over the log. All rows are made up for the test."""
+"""The report run reads the log as seldom as it can, with the results of each analysis alone. All rows are made up for the test."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from collections import defaultdict
 
 import pytest
 
+from snaptrail.operators.latest import newest_rows
 from snaptrail.plans import flights as fl
-from tests.helpers import hand_airports, hand_row, snapshot, snapshots
+from snaptrail.plans import runs
+from snaptrail.sources.sinks import VersionedTable
+from tests.helpers import as_multiset, hand_airlines, hand_airports, hand_row, snapshot, snapshots
 
 
 def _final_plan(df) -> str:
@@ -65,3 +68,30 @@ def test_cadence_shuffles_the_log_once_and_reads_no_later_columns(spark, sf001):
     text = _final_plan(fl.update_cadence_by_airport(log, spark.read.parquet(f"{sf001}/airports.parquet")))
     assert text.count("unique_identifier:string") == 1
     assert "arrival_status" not in text
+
+
+def test_shared_snapshots_are_not_shuffled_again(spark):
+    newest = newest_rows(snapshots(spark, _odd_rows()), "unique_identifier", "updated_at", runs.NEWEST).persist()
+    try:
+        newest.count()
+        for analysis in (fl.latest_state, fl.single_snapshot_flights, fl.two_snapshot_flights):
+            found = analysis(newest)
+            assert as_multiset(found.collect()) == as_multiset(analysis(snapshots(spark, _odd_rows())).collect())
+            assert "InMemoryTableScan" in _final_plan(found)
+            assert "Exchange" not in _final_plan(found).split("InMemoryRelation")[0]
+    finally:
+        newest.unpersist()
+
+
+@pytest.mark.parametrize("rows", [_odd_rows(), []], ids=["odd rows", "no rows"])
+def test_each_report_equals_its_analysis_alone(spark, tmp_path, rows):
+    log, airports, airlines = snapshots(spark, rows), hand_airports(spark), hand_airlines(spark)
+    counts = dict(map(tuple, runs.flight_report_run(spark, str(tmp_path), log, airports, airlines).collect()))
+    assert list(counts) == runs.REPORT_NAMES
+    tables = {"flights": log, "airports": airports, "airlines": airlines}
+    for name in runs.REPORT_NAMES:
+        analysis = getattr(fl, name)
+        alone = analysis(*[tables[t] for t in tables if t in analysis.__code__.co_varnames[: analysis.__code__.co_argcount]])
+        stored = VersionedTable(spark, f"{tmp_path}/{name}").read()
+        assert as_multiset(stored.collect()) == as_multiset(alone.collect()), name
+        assert counts[name] == alone.count(), name
