Report run: count rows as they are written, check identifiers once

Symptom: flight_report_run read each of its seventeen results back to count it, and split every flight's identifier three times for three reports.
Evidence: on 0.08 GB the run read 37,010,924 rows and its plans held 51 exchanges.
Fix: Spark counts the rows while it writes them. The two reports of inconsistent flights read the stored identifier check.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2262 -> 1771 s, shuffle 6.21 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 7.11 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8470 -> 6787 s, shuffle 37.34 -> 16.37 GB, spill 0.00 -> 0.00 GB, read 49.70 -> 41.87 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2352 -> 1835 s, shuffle 7.11 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 6.89 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -363,20 +363,28 @@ def identifier_consistency(flights: DataFrame, reduced: bool = False) -> DataFra
     )
 
 
-def inconsistent_flights(flights: DataFrame, reduced: bool = False) -> DataFrame:
-    return identifier_consistency(flights, reduced).where(F.col("is_consistent") == 0)
+def inconsistent_flights(flights: DataFrame, reduced: bool = False, checked: DataFrame | None = None) -> DataFrame:
+    """Latest rows that disagree with their identifier.
+
+    ``checked``, here and below, is the ``identifier_consistency`` of ``flights`` where it is stored already.
+    """
+    rows = identifier_consistency(flights, reduced) if checked is None else checked
+    return rows.where(F.col("is_consistent") == 0)
 
 
-def inconsistent_flight_count(flights: DataFrame, reduced: bool = False) -> DataFrame:
+def inconsistent_flight_count(flights: DataFrame, reduced: bool = False, checked: DataFrame | None = None) -> DataFrame:
     """Number of latest rows that disagree with their identifier; always one row."""
-    return inconsistent_flights(flights, reduced).agg(
+    return inconsistent_flights(flights, reduced, checked).agg(
         F.count(F.lit(1)).cast("bigint").alias("total_vuelos_no_consistentes")
     )
 
 
-def inconsistent_by_airline(flights: DataFrame, airlines: DataFrame, reduced: bool = False) -> DataFrame:
+def inconsistent_by_airline(
+    flights: DataFrame, airlines: DataFrame, reduced: bool = False, checked: DataFrame | None = None
+) -> DataFrame:
     """Inconsistent latest rows counted by the airline name of their ``airline_code``."""
-    joined = enrich(inconsistent_flights(flights, reduced), airlines, "airline_code", "airline_code", [("name", "name")])
+    rows = inconsistent_flights(flights, reduced, checked)
+    joined = enrich(rows, airlines, "airline_code", "airline_code", [("name", "name")])
     out = group_summary(joined, ["name"], "total_vuelos_no_consistentes")
     return out.orderBy(F.desc("total_vuelos_no_consistentes"), F.asc_nulls_last("name"))
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaptrail.columns import FLIGHT_KEY, FLIGHT_VERSION, SNAPSHOT_COLUMNS
@@ -44,12 +45,18 @@ def _analyses(
     airports: DataFrame,
     airlines: DataFrame,
     newest: DataFrame | None = None,
+    stored: dict[str, DataFrame] | None = None,
 ) -> dict[str, Callable[[], DataFrame]]:
     """Each analysis over its cheapest correct input: the latest state is its own latest state.
 
-    ``newest`` holds the last three snapshots of each flight where these are there to be reused.
+    ``newest`` holds the last three snapshots of each flight, and ``stored``
+    the analyses written so far, where these are there to be reused.
     """
     few = log if newest is None else newest
+
+    def checked() -> DataFrame | None:
+        return stored.get("identifier_consistency") if stored else None
+
     return {
         "flight_log_profile": lambda: flights.flight_log_profile(log),
         "single_snapshot_flights": lambda: flights.single_snapshot_flights(few),
@@ -66,8 +73,8 @@ def _analyses(
         "delay_by_country_season": lambda: flights.delay_by_country_season(latest, airports, reduced=True),
         "update_cadence_by_airport": lambda: flights.update_cadence_by_airport(log, airports),
         "identifier_consistency": lambda: flights.identifier_consistency(latest, reduced=True),
-        "inconsistent_flight_count": lambda: flights.inconsistent_flight_count(latest, reduced=True),
-        "inconsistent_by_airline": lambda: flights.inconsistent_by_airline(latest, airlines, reduced=True),
+        "inconsistent_flight_count": lambda: flights.inconsistent_flight_count(latest, reduced=True, checked=checked()),
+        "inconsistent_by_airline": lambda: flights.inconsistent_by_airline(latest, airlines, reduced=True, checked=checked()),
     }
 
 
@@ -76,19 +83,21 @@ def flight_report_run(
 ) -> DataFrame:
     """Write all seventeen flight analyses under ``out_dir/<name>``; one row per analysis with its row count.
 
-    The latest state is computed and
+    Rows are counted as they are written.  The latest state is computed and
     stored once, and the analyses of latest rows read that table as it is
     instead of reducing any rows again.  The newest snapshots of each flight
     are kept on the executors' disks during the run, already grouped by flight
     for the latest state and the flights with one or two snapshots.
     """
     newest = newest_rows(log.select(*SNAPSHOT_COLUMNS), FLIGHT_KEY, FLIGHT_VERSION, NEWEST).persist(StorageLevel.DISK_ONLY)
-    counts = []
+    stored, counts = {}, []
     try:
         latest = VersionedTable(spark, f"{out_dir}/_latest_state").write(flights.latest_state(newest))
-        for name, build in _analyses(log, latest, airports, airlines, newest).items():
-            stored = VersionedTable(spark, f"{out_dir}/{name}").write(build())
-            counts.append((name, stored.count()))
+        for name, build in _analyses(log, latest, airports, airlines, newest, stored).items():
+            written = Observation()
+            rows = build().observe(written, F.count(F.lit(1)).alias("rows"))
+            stored[name] = VersionedTable(spark, f"{out_dir}/{name}").write(rows)
+            counts.append((name, written.get["rows"]))
     finally:
         newest.unpersist()
     schema = T.StructType([T.StructField("report_name", T.StringType()), T.StructField("row_count", T.LongType())])
