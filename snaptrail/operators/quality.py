@@ -32,20 +32,29 @@ def order_violations(df: DataFrame, earlier: str, later: str) -> DataFrame:
     return df.where(F.col(later) < F.col(earlier))
 
 
-def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
+def _marked(df: DataFrame) -> DataFrame:
+    return df.withColumn("__mark", F.xxhash64(*df.columns))
+
+
+def repeated_marks(df: DataFrame) -> DataFrame:
+    """Hashes that two or more rows share."""
+    return _marked(df).groupBy("__mark").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__mark")
+
+
+def repeated_rows(df: DataFrame, count_name: str = "copies", marks: DataFrame | None = None) -> DataFrame:
     """Each distinct row occurring twice or more, with its number of copies.
 
     Rows are first counted by a hash, which takes far less memory than whole
     rows.  Only rows whose hash repeats are then grouped by every column, which
-    treats NULL as equal to NULL.
+    treats NULL as equal to NULL.  ``marks`` are the ``repeated_marks`` of
+    ``df`` where they are stored already.
     """
     cols = df.columns
-    marked = df.withColumn("__mark", F.xxhash64(*cols))
-    marks = marked.groupBy("__mark").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__mark")
+    marks = repeated_marks(df) if marks is None else marks
     if small_enough_to_broadcast(marks, MARK_BROADCAST_ROWS):
         marks = F.broadcast(marks)
     return (
-        marked.join(marks, "__mark", "left_semi")
+        _marked(df).join(marks, "__mark", "left_semi")
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).cast("bigint").alias(count_name))
         .where(F.col(count_name) > 1)

@@ -74,11 +74,16 @@ def _known(latest: DataFrame, dim: DataFrame, column: str, dim_key: str, flag: s
 
 
 def quality_audit_report(
-    flights: DataFrame, airports: DataFrame, airlines: DataFrame, state: DataFrame | None = None
+    flights: DataFrame,
+    airports: DataFrame,
+    airlines: DataFrame,
+    state: DataFrame | None = None,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """One row per check with its number of failing rows or flights; all nine always present.
 
-    ``state`` is the latest state of ``flights`` where it is stored already.
+    ``state`` is the latest state of ``flights``, and ``marks`` the hashes of
+    its repeated rows, where they are stored already.
     """
     rows = flights.select(*SNAPSHOT_COLUMNS)
     row_checks = rows.agg(
@@ -90,18 +95,15 @@ def quality_audit_report(
     ties = tied_latest_versions(rows, KEY, VERSION).agg(F.count(F.lit(1)).alias("tied_versions"))
 
     current = latest_state(rows) if state is None else state.select(*SNAPSHOT_COLUMNS)
-    latest = _known(current, airlines, "airline_code", "airline_code", "__airline_known")
+    latest = identifier_consistency(current, reduced=True)
+    latest = _known(latest, airlines, "airline_code", "airline_code", "__airline_known")
     latest = _known(latest, airports, "departure_airport", "airport_code", "__airport_known")
     latest_checks = latest.agg(
         F.count_if(F.col("airline_code").isNotNull() & F.col("__airline_known").isNull()).alias("unknown_airline"),
         F.count_if(F.col("departure_airport").isNotNull() & F.col("__airport_known").isNull()).alias(
             "unknown_departure_airport"
         ),
-    )
-    inconsistent = (
-        identifier_consistency(current, reduced=True)
-        .where(F.col("is_consistent") == 0)
-        .agg(F.count(F.lit(1)).alias("inconsistent_identifier"))
+        F.count_if(F.col("is_consistent") == 0).alias("inconsistent_identifier"),
     )
 
     def checks(df: DataFrame, names: list[str]) -> DataFrame:
@@ -115,12 +117,11 @@ def quality_audit_report(
         checks(conflicts, ["created_at_conflicts"]),
         checks(row_checks, ["updated_before_created", "null_identifier", "null_updated_at"]),
         checks(
-            repeated_rows(rows, "__n").agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("repeated_rows")),
+            repeated_rows(rows, "__n", marks).agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("repeated_rows")),
             ["repeated_rows"],
         ),
         checks(ties, ["tied_versions"]),
-        checks(latest_checks, ["unknown_airline", "unknown_departure_airport"]),
-        checks(inconsistent, ["inconsistent_identifier"]),
+        checks(latest_checks, ["unknown_airline", "unknown_departure_airport", "inconsistent_identifier"]),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from snaptrail.columns import FLIGHT_KEY, FLIGHT_VERSION, SNAPSHOT_COLUMNS
 from snaptrail.operators.latest import newest_rows
+from snaptrail.operators.quality import repeated_marks
 from snaptrail.plans import audit, delivery, flights
 from snaptrail.sources.feed import accepted_rows, quarantined_lines
 from snaptrail.sources.sinks import VersionedTable
@@ -124,7 +125,11 @@ def daily_load(
     new_rows = accepted.select(*SNAPSHOT_COLUMNS)
     extended = delivery.extend_history(spark, f"{out_dir}/history", history, new_rows)
     state = delivery.upsert_latest_state(spark, f"{out_dir}/latest_state", history, new_rows)
-    VersionedTable(spark, f"{out_dir}/quality_audit_report").write(
-        audit.quality_audit_report(extended, airports, airlines, state)
-    )
+    marks = repeated_marks(extended.select(*SNAPSHOT_COLUMNS)).persist(StorageLevel.DISK_ONLY)
+    try:
+        VersionedTable(spark, f"{out_dir}/quality_audit_report").write(
+            audit.quality_audit_report(extended, airports, airlines, state, marks)
+        )
+    finally:
+        marks.unpersist()
     return state
