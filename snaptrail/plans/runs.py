@@ -13,7 +13,7 @@ from snaptrail.columns import FLIGHT_KEY, FLIGHT_VERSION, SNAPSHOT_COLUMNS
 from snaptrail.operators.latest import newest_rows
 from snaptrail.operators.quality import repeated_marks
 from snaptrail.plans import audit, delivery, flights
-from snaptrail.sources.feed import accepted_rows, quarantined_lines
+from snaptrail.sources.feed import accepted_rows, classify_lines, quarantined_lines
 from snaptrail.sources.sinks import VersionedTable
 
 REPORT_NAMES = [
@@ -120,8 +120,12 @@ def daily_load(
     a pure function of its inputs, so a rerun after a failure, or with the
     same files, writes the same content.  Returns the latest-state table.
     """
-    accepted = VersionedTable(spark, f"{out_dir}/ingest/snapshots").write(accepted_rows(lines))
-    VersionedTable(spark, f"{out_dir}/ingest/quarantine").write(quarantined_lines(lines))
+    parsed = classify_lines(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        accepted = VersionedTable(spark, f"{out_dir}/ingest/snapshots").write(accepted_rows(lines, parsed))
+        VersionedTable(spark, f"{out_dir}/ingest/quarantine").write(quarantined_lines(lines, parsed))
+    finally:
+        parsed.unpersist()
     new_rows = accepted.select(*SNAPSHOT_COLUMNS)
     extended = delivery.extend_history(spark, f"{out_dir}/history", history, new_rows)
     state = delivery.upsert_latest_state(spark, f"{out_dir}/latest_state", history, new_rows)

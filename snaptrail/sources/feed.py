@@ -107,16 +107,19 @@ def _typed_fields(classified: DataFrame) -> list[Column]:
     return out
 
 
-def accepted_rows(lines: DataFrame) -> DataFrame:
-    """Typed snapshot rows of accepted lines, with ``file_name`` and ``line_no``."""
-    c = classify_lines(lines)
+def accepted_rows(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Typed snapshot rows of accepted lines, with ``file_name`` and ``line_no``.
+
+    ``classified``, here and below, are the ``classify_lines`` of ``lines`` where they are stored already.
+    """
+    c = classify_lines(lines) if classified is None else classified
     good = c.where((F.col("kind") == KIND_DATA) & F.col("reason").isNull())
     return good.select(*_typed_fields(good), "file_name", F.col("line_no").cast("int"))
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
+def quarantined_lines(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Rejected lines as stored, with the first reason they fail."""
-    c = classify_lines(lines)
+    c = classify_lines(lines) if classified is None else classified
     return c.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", F.col("line_no").cast("int"), "line", "reason"
     )
