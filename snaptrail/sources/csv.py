CSV loads: count the quotes of a file once

Symptom: a typed CSV load read the text of every file four times to store it once.
Evidence: on 0.08 GB read_csv_table read 18,153,779 rows at 1,059 CPU seconds a GB. The quotes of each split were counted twice, and the text was read again for line breaks inside quotes even where there were none.
Fix: what is known of the splits is stored as a small table during the load. If no text is broken over lines, each line is a record and the files are read once more, not twice.
Effect: at 1 GB of input CPU 809 -> 905 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.55 -> 12.67 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5997 -> 4697 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 141.40 -> 76.10 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1337 -> 631 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.54 -> 12.65 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -37,16 +37,20 @@ _FORMAT = {
 }
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``record`` and whether it is the file's first, for each CSV record; its line breaks are kept."""
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines as they lie in the files, with their split, their order in it and their number of quotes."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("seq"),  # rises within a split, which one task reads in order
         F.col("value").alias("line"),
     )
-    lines = lines.withColumn("quotes", F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))))
-    splits = lines.groupBy("file", "split").agg(
+    return lines.withColumn("quotes", F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))))
+
+
+def file_splits(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each split of the CSV files at ``path``: whether it begins inside quotes and how many of its lines break a text."""
+    splits = _lines(spark, path).groupBy("file", "split").agg(
         F.sum("quotes").alias("sum"), F.count_if(F.col("quotes") % 2 == 1).alias("broken"), F.min("seq").alias("first")
     )
     in_file = Window.partitionBy("file").orderBy("split")
@@ -54,15 +58,24 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     closed = F.when(F.lead("split").over(in_file).isNotNull() | (so_far % 2 == 0), True).otherwise(
         F.raise_error(F.concat(F.lit("a quoted field never ends in "), F.col("file")))
     )
-    splits = splits.select(
+    return splits.select(
         "file", "split", "first", ((so_far - F.col("sum")) % 2).alias("opened"), "broken", closed.alias("closed")
     ).where("closed")
+
+
+def _records(spark: SparkSession, path: str, stored_splits: DataFrame | None = None) -> DataFrame:
+    """``file``, ``record`` and whether it is the file's first, for each CSV record; its line breaks are kept."""
+    lines = _lines(spark, path)
+    whole = (F.col("broken") == 0) & (F.col("opened") == 0)
+    splits = file_splits(spark, path) if stored_splits is None else stored_splits
+    every_line_is_a_record = stored_splits is not None and splits.where(~whole).isEmpty()
     if small_enough_to_broadcast(splits):
         splits = F.broadcast(splits)
     placed = lines.join(splits, ["file", "split"]).withColumn("is_first", (F.col("split") == 0) & (F.col("seq") == F.col("first")))
 
-    whole = (F.col("broken") == 0) & (F.col("opened") == 0)
     plain = placed.where(whole).select("file", F.col("line").alias("record"), "is_first")
+    if every_line_is_a_record:
+        return plain
 
     in_split = Window.partitionBy("file", "split").orderBy("seq")
     before = F.coalesce(F.sum("quotes").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -82,15 +95,16 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return plain.unionByName(mixed.where(single).select("file", F.col("line").alias("record"), "is_first")).unionByName(joined)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, splits: DataFrame | None = None) -> DataFrame:
     """Read CSV files into ``schema``; a header or value that does not fit it fails the read.
 
     The header must name the schema's columns exactly, in their order.  Every
     value is checked, whichever columns a query reads.  Times are
     ``yyyy-MM-dd HH:mm:ss`` with an optional fraction of six digits, on the
-    local clock.  Empty lines are skipped.
+    local clock.  Empty lines are skipped.  ``splits`` are the ``file_splits``
+    of ``path`` where they are stored already.
     """
-    records = _records(spark, path)
+    records = _records(spark, path, splits)
     names = [f.name.replace('"', '""') for f in schema.fields]
     headers = [",".join(names), ",".join(f'"{n}"' for n in names)]
     wrong = F.raise_error(F.concat(F.lit("unexpected header in "), F.col("file"), F.lit(": "), F.col("record")))
@@ -125,8 +139,13 @@ def write_csv_table(df: DataFrame, path: str, rows_per_file: int = 1_000_000) ->
 def load_csv_tables(
     spark: SparkSession, folder: str, out: str, schemas: Mapping[str, T.StructType]
 ) -> dict[str, DataFrame]:
-    """Load the CSV files in ``<folder>/<name>`` of each named schema into typed tables under ``out``."""
-    return {
-        name: write_table(spark, f"{out}/{name}", read_csv_table(spark, f"{folder}/{name}", schema))
-        for name, schema in schemas.items()
-    }
+    """Load the CSV files in ``<folder>/<name>`` of each named schema into typed tables under ``out``.
+
+    What is known of the files' splits is stored under ``<out>/_splits``, so that their quotes are counted once.
+    """
+    loaded = {}
+    for name, schema in schemas.items():
+        path = f"{folder}/{name}"
+        splits = write_table(spark, f"{out}/_splits/{name}", file_splits(spark, path))
+        loaded[name] = write_table(spark, f"{out}/{name}", read_csv_table(spark, path, schema, splits))
+    return loaded

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import types as T
 
 from snaptrail.columns import SNAPSHOT_SCHEMA
-from snaptrail.sources.csv import load_csv_tables, read_csv_table, write_csv_table
+from snaptrail.sources.csv import file_splits, load_csv_tables, read_csv_table, write_csv_table
+from snaptrail.sources.sinks import write_table
 from tests.helpers import as_multiset, snapshot, snapshots
 
 SMALL = T.StructType(
@@ -76,5 +77,16 @@ def test_one_file_is_read_by_many_tasks(spark):
         loaded = read_csv_table(spark, f"{folder}/log", SNAPSHOT_SCHEMA)
         assert spark.read.text(f"{folder}/log").rdd.getNumPartitions() > 20
         assert as_multiset(loaded.collect()) == as_multiset(rows)
+        stored = load_csv_tables(spark, folder, f"{folder}/tables", {"log": SNAPSHOT_SCHEMA})["log"]
+        assert as_multiset(stored.collect()) == as_multiset(rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_files_without_broken_texts_are_read_once_after_their_quotes_are_counted(spark):
+    path = _file('code,n,at\n"a ""b"", c",1,\n"",,\n\n')
+    splits = write_table(spark, tempfile.mkdtemp(prefix="snaptrail-csv-"), file_splits(spark, path))
+    loaded = read_csv_table(spark, path, SMALL, splits)
+    assert [tuple(r) for r in loaded.collect()] == [('a "b", c', 1, None), ("", None, None)]
+    plan = loaded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.endswith("parquet\n") and plan.count(" text") == 1 and "Union" not in plan
